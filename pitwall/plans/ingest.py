@@ -49,8 +49,8 @@ def _renamed(name: str, delivered: DataFrame) -> DataFrame:
 
 
 def process_snapshot(name: str, delivered: DataFrame, data_source: str = "",
-                     clock: dt.datetime | None = None) -> DataFrame:
-    """Shape delivered snapshot rows into the processed table's columns."""
+                     clock: dt.datetime | None = None, extra: tuple = ()) -> DataFrame:
+    """Shape delivered snapshot rows into the processed table's columns (plus ``extra`` ones)."""
     stamps = lineage(data_source, clock)
     if name == "races":
         df = delivered.withColumns({"race_timestamp": race_start_timestamp("date", "time"),
@@ -59,7 +59,7 @@ def process_snapshot(name: str, delivered: DataFrame, data_source: str = "",
         df = delivered.withColumns({"name": full_name("name"), **stamps})
     else:
         df = delivered.withColumns(stamps)
-    return _renamed(name, df).select(PROCESSED_COLUMNS[name])
+    return _renamed(name, df).select(*PROCESSED_COLUMNS[name], *extra)
 
 
 def latest_dimension(name: str, delivered: DataFrame, as_of: str | None = None,
@@ -127,3 +127,75 @@ def current_results(delivered: DataFrame, as_of: str | None = None, clock: dt.da
 def race_bucket(column: str = "race_id", width: int = RACE_BUCKET_WIDTH):
     """Storage folder of a fact row: its race id range."""
     return F.floor(F.col(column) / F.lit(width)).cast("bigint")
+
+
+# ---------------------------------------------------------------------------
+# Stored processed tables
+# ---------------------------------------------------------------------------
+
+class NoDeliveryRows(RuntimeError):
+    """A snapshot load was asked for a delivery that holds no rows of the feed."""
+
+
+def processed_path(warehouse: str, name: str) -> str:
+    return f"{warehouse.rstrip('/')}/processed/{name}"
+
+
+def quarantine_path(warehouse: str, name: str) -> str:
+    return f"{warehouse.rstrip('/')}/quarantine/{name}"
+
+
+def read_processed(spark, warehouse: str, name: str) -> DataFrame:
+    """A stored processed table in its declared column order (storage columns dropped)."""
+    return spark.read.parquet(processed_path(warehouse, name)).select(PROCESSED_COLUMNS[name])
+
+
+def load_snapshot_delivery(spark, name: str, delivered: DataFrame, warehouse: str, file_date: str,
+                           data_source: str = "", clock: dt.datetime | None = None) -> None:
+    """Replace a processed dimension table with one delivery's snapshot.
+
+    Fails without touching the table when the delivery holds no rows of the feed.
+    """
+    rows = delivered.filter(F.col("file_date") == F.lit(file_date))
+    if rows.isEmpty():
+        raise NoDeliveryRows(f"delivery {file_date} holds no {name} rows")
+    process_snapshot(name, rows, data_source, clock).write.mode("overwrite").parquet(
+        processed_path(warehouse, name))
+
+
+def quarantine(name: str, rejected: DataFrame, warehouse: str) -> None:
+    """Keep rejected delivered rows with their reason, one folder per delivery.
+
+    Rewriting a delivery's folder makes a reload idempotent.
+    """
+    (rejected.withColumn("reason", F.lit("null_key")).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("file_date")
+     .parquet(quarantine_path(warehouse, name)))
+
+
+def load_fact_delivery(spark, name: str, delivered: DataFrame, warehouse: str, file_date: str,
+                       data_source: str = "", clock: dt.datetime | None = None) -> None:
+    """Upsert one delivery of a fact feed into its processed table.
+
+    Rows with NULL key parts go to quarantine; the rest are deduped within the
+    delivery and merged on the feed's keys into race-id range folders.
+    """
+    from pitwall.operators.changes import upsert
+
+    rows = delivered.filter(F.col("file_date") == F.lit(file_date))
+    quarantine(name, rejected_facts(name, rows), warehouse)
+    source = delivery_facts(name, rows, file_date, data_source, clock).withColumn("race_bucket", race_bucket())
+    upsert(spark, source, processed_path(warehouse, name), list(FEEDS[name].merge_keys), "race_bucket")
+
+
+def store_current_facts(spark, name: str, delivered: DataFrame, warehouse: str, before: str | None = None,
+                        data_source: str = "", clock: dt.datetime | None = None) -> None:
+    """Write a fact table's state after all deliveries dated before ``before`` in one pass.
+
+    Equal to loading those deliveries one by one, because each key keeps the row
+    of its latest delivery either way.
+    """
+    rows = delivered if before is None else delivered.filter(F.col("file_date") < F.lit(before))
+    quarantine(name, rejected_facts(name, rows), warehouse)
+    state = current_facts(name, rows, None, data_source, clock).withColumn("race_bucket", race_bucket())
+    state.write.mode("overwrite").partitionBy("race_bucket").parquet(processed_path(warehouse, name))

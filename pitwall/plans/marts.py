@@ -14,14 +14,17 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitwall.functions.columns import clock_column
+from pitwall.operators.dedupe import all_not_null, keep_first
 from pitwall.operators.ranking import competition_rank
-from pitwall.plans.ingest import current_results, latest_dimension
+from pitwall.plans.ingest import current_results, dedupe_delivery, latest_dimension, process_snapshot, race_bucket
 from pitwall.plans.sql_common import RACE_RESULTS_SQL_PREFIX, SCORED_SQL_PREFIX
-from pitwall.sources.tables import read_feed
+from pitwall.session import new_work_dir
+from pitwall.sources.feeds import FEEDS
+from pitwall.sources.tables import read_feed, row_order
 
 RACE_RESULTS_COLUMNS = ["race_id", "race_year", "race_name", "race_date", "circuit_location", "driver_name",
                         "driver_number", "driver_nationality", "team", "grid", "fastest_lap", "race_time",
@@ -120,3 +123,210 @@ _STANDINGS_SQL = (
 DRIVER_STANDINGS_SQL = RACE_RESULTS_SQL_PREFIX + _STANDINGS_SQL.format(
     keys="driver_name, driver_nationality, team")
 CONSTRUCTOR_STANDINGS_SQL = RACE_RESULTS_SQL_PREFIX + _STANDINGS_SQL.format(keys="team")
+
+
+# ---------------------------------------------------------------------------
+# Stored presentation tables
+# ---------------------------------------------------------------------------
+
+def presentation_path(warehouse: str, name: str) -> str:
+    return f"{warehouse.rstrip('/')}/presentation/{name}"
+
+
+def store_race_results(race_results_df: DataFrame, warehouse: str) -> None:
+    """Overwrite the stored race_results table, in race-id range folders."""
+    (race_results_df.withColumn("race_bucket", race_bucket()).write.mode("overwrite")
+     .partitionBy("race_bucket").parquet(presentation_path(warehouse, "race_results")))
+
+
+def read_race_results(spark: SparkSession, warehouse: str) -> DataFrame:
+    return spark.read.parquet(presentation_path(warehouse, "race_results")).select(RACE_RESULTS_COLUMNS)
+
+
+def race_results_full_job(spark: SparkSession, source_dir: str, clock: dt.datetime | None = None) -> DataFrame:
+    """Rebuild and store race_results from all current results; return the stored rows."""
+    warehouse = new_work_dir(spark, "race-results")
+    store_race_results(race_results_job(spark, source_dir, clock), warehouse)
+    return read_race_results(spark, warehouse)
+
+
+def _snapshot_for_delivery(fact_dates: DataFrame, snapshot_dates: DataFrame, name: str) -> DataFrame:
+    """For each fact delivery date, the latest snapshot date on or before it.
+
+    Both inputs are delivery calendars (one row per date), so the ordered window
+    runs over a few hundred rows at most.
+    """
+    marks = (fact_dates.select("file_date", F.lit(None).cast("string").alias("snap"), F.lit(1).alias("tie"))
+             .unionByName(snapshot_dates.select("file_date", F.col("file_date").alias("snap"), F.lit(0).alias("tie"))))
+    window = Window.orderBy("file_date", "tie").rowsBetween(Window.unboundedPreceding, 0)
+    return (marks.withColumn(f"{name}_snapshot", F.last("snap", ignorenulls=True).over(window))
+            .filter(F.col("tie") == 1).select("file_date", f"{name}_snapshot"))
+
+
+def race_results_runs(spark: SparkSession, source_dir: str, first: str | None, last: str,
+                      clock: dt.datetime | None = None) -> DataFrame:
+    """Upsert source of the incremental race_results runs for deliveries ``first``..``last``.
+
+    A run for delivery E joins E's deduped results to the newest dimension
+    snapshots dated on or before E, sets aside NULL driver names and keeps the
+    lowest result id per race and driver name. Runs of several deliveries are
+    collapsed to the row of the latest run per key, which is what upserting
+    them in date order would leave.
+    """
+    delivered = read_feed(spark, source_dir, "results")
+    rows = delivered.filter(F.col("file_date") <= F.lit(last))
+    if first is not None:
+        rows = rows.filter(F.col("file_date") >= F.lit(first))
+    accepted = rows.filter(all_not_null(FEEDS["results"].id_columns))
+    facts = dedupe_delivery("results", accepted.select(
+        [F.col(c).alias(FEEDS["results"].renames.get(c, c)) for c in accepted.columns if c != "statusId"]))
+    dates = facts.select("file_date").distinct()
+    for name in ("races", "circuits", "drivers", "constructors"):
+        dim_dates = read_feed(spark, source_dir, name).select("file_date").distinct()
+        dates = dates.join(_snapshot_for_delivery(dates.select("file_date"), dim_dates, name), "file_date")
+
+    races_all = _dated("races", read_feed(spark, source_dir, "races"))
+    circuits_all = _dated("circuits", read_feed(spark, source_dir, "circuits"))
+    drivers_all = _dated("drivers", read_feed(spark, source_dir, "drivers"))
+    teams_all = _dated("constructors", read_feed(spark, source_dir, "constructors"))
+    # ``dates`` is the delivery calendar, one row per delivery: safe to broadcast.
+    joined = (facts.join(F.broadcast(dates), "file_date")
+              .join(races_all.select("race_id", "races_snapshot", "race_year", F.col("name").alias("race_name"),
+                                     F.col("race_timestamp").alias("race_date"), "circuit_id"),
+                    ["race_id", "races_snapshot"])
+              .join(circuits_all.select("circuit_id", "circuits_snapshot",
+                                        F.col("location").alias("circuit_location")),
+                    ["circuit_id", "circuits_snapshot"])
+              .join(drivers_all.select("driver_id", "drivers_snapshot", F.col("name").alias("driver_name"),
+                                       F.col("number").alias("driver_number"),
+                                       F.col("nationality").alias("driver_nationality")),
+                    ["driver_id", "drivers_snapshot"])
+              .join(teams_all.select("constructor_id", "constructors_snapshot", F.col("name").alias("team")),
+                    ["constructor_id", "constructors_snapshot"])
+              .filter(F.col("driver_name").isNotNull())
+              .withColumn("race_time", F.col("time")))
+    per_run = keep_first(joined, ["file_date", "race_id", "driver_name"], [F.col("result_id").asc()])
+    latest = keep_first(per_run, ["race_id", "driver_name"], [F.col("file_date").desc()])
+    return latest.withColumn("created_date", clock_column(clock)).select(RACE_RESULTS_COLUMNS)
+
+
+def _dated(name: str, delivered: DataFrame) -> DataFrame:
+    """Every snapshot of a dimension, processed, one row per (snapshot date, id)."""
+    feed = FEEDS[name]
+    one = keep_first(delivered, ["file_date", feed.id_columns[0]], row_order(delivered))
+    tag = f"{name}_snapshot"
+    return process_snapshot(name, one.withColumn(tag, F.col("file_date")), extra=(tag,))
+
+
+def race_results_incremental(spark: SparkSession, source_dir: str, warehouse: str, file_date: str,
+                             clock: dt.datetime | None = None) -> None:
+    """Run the incremental race_results load for one delivery: upsert on race and driver name."""
+    from pitwall.operators.changes import upsert
+
+    source = race_results_runs(spark, source_dir, file_date, file_date, clock).withColumn("race_bucket", race_bucket())
+    upsert(spark, source, presentation_path(warehouse, "race_results"), ["race_id", "driver_name"], "race_bucket")
+
+
+def store_race_results_before(spark: SparkSession, source_dir: str, warehouse: str, before: str,
+                              clock: dt.datetime | None = None) -> None:
+    """Store race_results as the incremental runs of every delivery before ``before`` leave it."""
+    last = read_feed(spark, source_dir, "results").filter(F.col("file_date") < F.lit(before)) \
+        .agg(F.max("file_date")).first()[0]
+    if last is not None:
+        store_race_results(race_results_runs(spark, source_dir, None, last, clock), warehouse)
+
+
+def race_results_incremental_job(spark: SparkSession, source_dir: str, file_date: str = "2024-12-29",
+                                 clock: dt.datetime | None = None) -> DataFrame:
+    """race_results after one incremental run per delivery up to ``file_date``."""
+    warehouse = new_work_dir(spark, "race-results-incremental")
+    store_race_results_before(spark, source_dir, warehouse, file_date, clock)
+    race_results_incremental(spark, source_dir, warehouse, file_date, clock)
+    return read_race_results(spark, warehouse)
+
+
+def store_standings(standings: DataFrame, warehouse: str, name: str) -> None:
+    """Write standings by season; only the seasons present in ``standings`` are replaced."""
+    (standings.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("race_year").parquet(presentation_path(warehouse, name)))
+
+
+def read_standings(spark: SparkSession, warehouse: str, name: str, columns: list) -> DataFrame:
+    return spark.read.parquet(presentation_path(warehouse, name)).select(columns)
+
+
+DRIVER_STANDINGS_COLUMNS = ["race_year", "driver_name", "driver_nationality", "team", "total_points", "wins", "rank"]
+CONSTRUCTOR_STANDINGS_COLUMNS = ["race_year", "team", "total_points", "wins", "rank"]
+
+
+def stored_driver_standings_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Driver standings from the full race results, stored by season and read back."""
+    warehouse = new_work_dir(spark, "driver-standings")
+    store_standings(driver_standings(race_results_job(spark, source_dir)), warehouse, "driver_standings")
+    return read_standings(spark, warehouse, "driver_standings", DRIVER_STANDINGS_COLUMNS)
+
+
+def stored_constructor_standings_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Team standings from the full race results, stored by season and read back."""
+    warehouse = new_work_dir(spark, "constructor-standings")
+    store_standings(constructor_standings(race_results_job(spark, source_dir)), warehouse, "constructor_standings")
+    return read_standings(spark, warehouse, "constructor_standings", CONSTRUCTOR_STANDINGS_COLUMNS)
+
+
+def refresh_affected_seasons(spark: SparkSession, source_dir: str, warehouse: str, file_date: str,
+                             clock: dt.datetime | None = None) -> list:
+    """After delivery ``file_date``, recompute stored standings of the seasons it touched.
+
+    The delivery is applied to race_results; the seasons of rows it wrote are
+    recomputed over every row of those seasons and written with dynamic
+    partition overwrite, so other seasons' files stay as they were. Returns the
+    touched seasons.
+    """
+    race_results_incremental(spark, source_dir, warehouse, file_date, clock)
+    base = read_race_results(spark, warehouse)
+    # One value per season: bounded by the number of seasons.
+    touched = [r[0] for r in base.filter(F.col("file_date") == F.lit(file_date))
+               .select("race_year").distinct().collect()]
+    if touched:
+        seasons = base.filter(F.col("race_year").isin(touched))
+        store_standings(driver_standings(seasons), warehouse, "driver_standings")
+        store_standings(constructor_standings(seasons), warehouse, "constructor_standings")
+    return touched
+
+
+def latest_results_delivery(spark: SparkSession, source_dir: str) -> str:
+    return read_feed(spark, source_dir, "results").agg(F.max("file_date")).first()[0]
+
+
+def refresh_affected_seasons_job(spark: SparkSession, source_dir: str, file_date: str | None = None,
+                                 clock: dt.datetime | None = None) -> DataFrame:
+    """Driver standings of the seasons one delivery touched, recomputed in place."""
+    file_date = file_date or latest_results_delivery(spark, source_dir)
+    warehouse = new_work_dir(spark, "refresh-seasons")
+    store_race_results_before(spark, source_dir, warehouse, file_date, clock)
+    base = read_race_results(spark, warehouse)
+    store_standings(driver_standings(base), warehouse, "driver_standings")
+    store_standings(constructor_standings(base), warehouse, "constructor_standings")
+    touched = refresh_affected_seasons(spark, source_dir, warehouse, file_date, clock)
+    return read_standings(spark, warehouse, "driver_standings", DRIVER_STANDINGS_COLUMNS).filter(
+        F.col("race_year").isin(touched))
+
+
+def seasons_in_delivery(results: DataFrame, races: DataFrame, file_date) -> DataFrame:
+    """Distinct seasons of a delivery's results with a known race."""
+    return (results.filter((F.col("file_date") == file_date) & F.col("raceId").isNotNull())
+            .select(F.col("raceId").alias("race_id"))
+            .join(races.select("race_id", "race_year"), "race_id")
+            .select("race_year").distinct())
+
+
+def seasons_in_delivery_job(spark: SparkSession, source_dir: str, file_date: str | None = None) -> DataFrame:
+    """Seasons whose results a delivery (the latest by default) brought."""
+    results = read_feed(spark, source_dir, "results")
+    date = F.lit(file_date) if file_date else results.agg(F.max("file_date")).scalar()
+    races_feed = read_feed(spark, source_dir, "races")
+    if file_date:
+        races = latest_dimension("races", races_feed, file_date)
+    else:
+        races = latest_dimension("races", races_feed.filter(F.col("file_date") <= date))
+    return seasons_in_delivery(results, races, date)
