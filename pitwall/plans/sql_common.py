@@ -91,3 +91,28 @@ RACE_RESULTS_CTE = (
 RACE_RESULTS_SQL_PREFIX = with_ctes(current_facts_cte("results"), latest_snapshot_cte("races"),
                                     latest_snapshot_cte("circuits"), latest_snapshot_cte("drivers"),
                                     latest_snapshot_cte("constructors"), RACE_RESULTS_CTE)
+
+
+def lap_text_ms_sql(col: str) -> str:
+    """``m:ss.SSS`` text in milliseconds, NULL for other text."""
+    return (f"CASE WHEN regexp_full_match({col}, '[0-9]+:[0-9]{{2}}\\.[0-9]{{3}}') THEN "
+            f"CAST(CAST(regexp_extract({col}, '^([0-9]+):', 1) AS BIGINT) * 60000 "
+            f"+ CAST(regexp_extract({col}, ':([0-9]{{2}})\\.', 1) AS BIGINT) * 1000 "
+            f"+ CAST(regexp_extract({col}, '\\.([0-9]{{3}})$', 1) AS BIGINT) AS INTEGER) END")
+
+
+def pit_duration_ms_sql(col: str) -> str:
+    """``ss.SSS`` or ``m:ss.SSS`` text in milliseconds, NULL for other text."""
+    return (f"CASE WHEN regexp_full_match({col}, '[0-9]+\\.[0-9]{{3}}') THEN "
+            f"CAST(regexp_extract({col}, '^([0-9]+)\\.', 1) AS BIGINT) * 1000 "
+            f"+ CAST(regexp_extract({col}, '\\.([0-9]{{3}})$', 1) AS BIGINT) "
+            f"ELSE CAST({lap_text_ms_sql(col)} AS BIGINT) END")
+
+
+def first_per_driver_cte(name: str, source: str, order: str) -> str:
+    """CTE ``name``: lowest-``order`` row per race and driver of ``source``."""
+    return (f"{name} AS (SELECT * EXCLUDE (rn1) FROM (SELECT *, row_number() OVER (PARTITION BY raceId, driverId "
+            f"ORDER BY {order}) AS rn1 FROM {source}) WHERE rn1 = 1)")
+
+
+DRIVER_NAME_SQL = "d.name.forename || ' ' || d.name.surname"
