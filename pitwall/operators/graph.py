@@ -25,8 +25,9 @@ def connected_components(members: DataFrame, memberships: DataFrame, member: str
     holds ``member`` plus the ``groups`` columns. Members without groups are
     their own component.
     """
-    edges = memberships.select(member, *groups).distinct()
-    labels = members.select(member).distinct().withColumn("label", F.col(member))
+    # Materialize the inputs once so each round reads them instead of recomputing them.
+    edges = memberships.select(member, *groups).distinct().checkpoint()
+    labels = members.select(member).distinct().withColumn("label", F.col(member)).checkpoint()
     for round_number in range(1, max_rounds + 1):
         group_label = (edges.join(labels, member)
                        .groupBy(*groups).agg(F.min("label").alias("group_label")))
