@@ -45,21 +45,35 @@ _REFERENCES = {"raceId": ("races", "raceId"), "driverId": ("drivers", "driverId"
 
 
 def delivery_issues(spark: SparkSession, source_dir: str, file_date: str) -> dict:
-    """Per feed, the delivery's rows that have an issue, tagged with ``issue``."""
+    """Per feed, the delivery's rows that have an issue: ``issue`` and ``extra_rows``.
+
+    ``extra_rows`` is how many rows the flagged row stands for: 1 for a NULL key
+    or an unknown reference; for repeats, one flagged row per repeated row with
+    the number of copies beyond the first; for conflicting keys, each distinct
+    row of a key with several, the first (in value order) carrying 0. Copies and
+    keys are counted with aggregations that combine on the map side, so a row
+    or key repeated a million times is never gathered in one task.
+    """
     out = {}
     for name, feed in FEEDS.items():
         delivered = read_feed(spark, source_dir, name)
         rows = delivered.filter(F.col("file_date") == F.lit(file_date))
         keys = list(feed.id_columns)
-        order = row_order(rows, exclude=())
-        null_key = rows.filter(any_null(keys)).withColumn("issue", F.lit("null_key"))
-        copies = Window.partitionBy(*rows.columns).orderBy(F.lit(1))
-        repeated = (rows.withColumn("__n", F.row_number().over(copies)).filter(F.col("__n") > 1).drop("__n")
-                    .withColumn("issue", F.lit("repeated_row")))
-        distinct_rows = rows.distinct()
-        by_key = Window.partitionBy(*keys).orderBy(*order)
-        conflicting = (distinct_rows.withColumn("__n", F.row_number().over(by_key)).filter(F.col("__n") > 1)
-                       .drop("__n").withColumn("issue", F.lit("conflicting_key")))
+        columns = rows.columns
+        null_key = rows.filter(any_null(keys)).withColumns({"issue": F.lit("null_key"), "extra_rows": F.lit(1)})
+        copies = rows.groupBy(*columns).agg(F.count(F.lit(1)).alias("__copies"))
+        repeated = (copies.filter(F.col("__copies") > 1)
+                    .withColumns({"issue": F.lit("repeated_row"), "extra_rows": F.col("__copies") - 1})
+                    .drop("__copies"))
+        distinct_rows = copies.drop("__copies")
+        per_key = distinct_rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("__variants"),
+                                                   F.min(F.struct(*[F.col(c) for c in columns])).alias("__first"))
+        conflicting_keys = per_key.filter(F.col("__variants") > 1).select(
+            *[F.col(k).alias(f"__k_{k}") for k in keys], "__first")
+        conflicting = (distinct_rows.join(conflicting_keys, [F.col(k).eqNullSafe(F.col(f"__k_{k}")) for k in keys])
+                       .select(*columns, F.when(F.struct(*columns).eqNullSafe(F.col("__first")), 0).otherwise(1)
+                               .alias("extra_rows"))
+                       .withColumn("issue", F.lit("conflicting_key")))
         parts = [null_key, repeated, conflicting]
         if not feed.snapshot:
             unknown = F.lit(False)
@@ -72,10 +86,11 @@ def delivery_issues(spark: SparkSession, source_dir: str, file_date: str) -> dic
                          .distinct())
                 checked = checked.join(known, checked[column] == known[f"__known_{column}"], "left")
                 unknown = unknown | (F.col(column).isNotNull() & F.col(f"__has_{column}").isNull())
-            parts.append(checked.filter(unknown).select(rows.columns).withColumn("issue", F.lit("unknown_reference")))
-        flagged = parts[0]
+            parts.append(checked.filter(unknown).select(rows.columns)
+                         .withColumns({"issue": F.lit("unknown_reference"), "extra_rows": F.lit(1)}))
+        flagged = parts[0].select(*columns, "issue", F.col("extra_rows").cast("bigint"))
         for p in parts[1:]:
-            flagged = flagged.unionByName(p)
+            flagged = flagged.unionByName(p.select(*columns, "issue", F.col("extra_rows").cast("bigint")))
         out[name] = flagged
     return out
 
@@ -91,7 +106,7 @@ def validate_delivery(spark: SparkSession, source_dir: str, warehouse: str, file
         tagged = flagged.withColumn("feed", F.lit(name))
         tagged.write.mode("overwrite").partitionBy("issue").parquet(path)
         c = (spark.read.schema(tagged.schema).parquet(path).groupBy("feed", "issue")
-             .agg(F.count(F.lit(1)).alias("row_count")))
+             .agg(F.sum("extra_rows").alias("row_count")).filter(F.col("row_count") > 0))
         counts = c if counts is None else counts.unionByName(c)
     return counts.select("feed", "issue", "row_count")
 
