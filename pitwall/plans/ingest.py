@@ -151,13 +151,15 @@ def read_processed(spark, warehouse: str, name: str) -> DataFrame:
 
 
 def load_snapshot_delivery(spark, name: str, delivered: DataFrame, warehouse: str, file_date: str,
-                           data_source: str = "", clock: dt.datetime | None = None) -> None:
+                           data_source: str = "", clock: dt.datetime | None = None,
+                           known_non_empty: bool = False) -> None:
     """Replace a processed dimension table with one delivery's snapshot.
 
-    Fails without touching the table when the delivery holds no rows of the feed.
+    Fails without touching the table when the delivery holds no rows of the
+    feed (a caller that has already counted them passes ``known_non_empty``).
     """
     rows = delivered.filter(F.col("file_date") == F.lit(file_date))
-    if rows.isEmpty():
+    if not known_non_empty and rows.isEmpty():
         raise NoDeliveryRows(f"delivery {file_date} holds no {name} rows")
     process_snapshot(name, rows, data_source, clock).write.mode("overwrite").parquet(
         processed_path(warehouse, name))
