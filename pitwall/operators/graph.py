@@ -7,8 +7,8 @@ takes the smallest label of its members, a member the smallest label of its
 groups. Each round then follows every label to its own label (pointer
 jumping), which shortens long chains quickly. Rounds repeat until no label
 changes, so the result is the exact fixed point whatever the number of rounds.
-Every few rounds the labels are checkpointed to the shared checkpoint folder
-to keep the plan short.
+Each round's labels are checkpointed to the shared checkpoint folder
+to keep the plan short and compute each round once.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 
 def connected_components(members: DataFrame, memberships: DataFrame, member: str, groups: list,
-                         checkpoint_every: int = 3, max_rounds: int = 10_000) -> DataFrame:
+                         checkpoint_every: int = 1, max_rounds: int = 10_000) -> DataFrame:
     """``member, component``: the smallest member id reachable through shared groups.
 
     ``members`` lists every member (one column ``member``); ``memberships``
