@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.operators.ranking import competition_rank
-from pitwall.plans.marts import calculated_race_results_job
+from pitwall.plans.marts import scored_finishes_job
 from pitwall.plans.sql_common import SCORED_SQL_PREFIX
 
 DRIVER = "driver_name"
@@ -102,38 +102,38 @@ def top_teams_by_season(scored: DataFrame, k: int = 5, min_races: int = 100) ->
 
 def dominant_drivers_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Drivers with more than 50 top-ten finishes, by average era-neutral score."""
-    return dominant_drivers(calculated_race_results_job(spark, source_dir))
+    return dominant_drivers(scored_finishes_job(spark, source_dir))
 
 
 def dominant_drivers_era_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Dominant drivers of 2011-2020."""
-    return dominant_drivers_era(calculated_race_results_job(spark, source_dir))
+    return dominant_drivers_era(scored_finishes_job(spark, source_dir))
 
 
 def dominant_teams_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Teams with more than 100 top-ten finishes, by average era-neutral score."""
-    return dominant_teams(calculated_race_results_job(spark, source_dir))
+    return dominant_teams(scored_finishes_job(spark, source_dir))
 
 
 def dominant_teams_era_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Dominant teams of 2011-2020."""
-    return dominant_teams_era(calculated_race_results_job(spark, source_dir))
+    return dominant_teams_era(scored_finishes_job(spark, source_dir))
 
 
 def ranked_drivers_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return ranked_drivers(calculated_race_results_job(spark, source_dir))
+    return ranked_drivers(scored_finishes_job(spark, source_dir))
 
 
 def ranked_teams_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return ranked_teams(calculated_race_results_job(spark, source_dir))
+    return ranked_teams(scored_finishes_job(spark, source_dir))
 
 
 def top_drivers_by_season_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return top_drivers_by_season(calculated_race_results_job(spark, source_dir))
+    return top_drivers_by_season(scored_finishes_job(spark, source_dir))
 
 
 def top_teams_by_season_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return top_teams_by_season(calculated_race_results_job(spark, source_dir))
+    return top_teams_by_season(scored_finishes_job(spark, source_dir))
 
 
 # Reference SQL of the analyses, over the delivered tables (see ``sql_common``).

@@ -148,10 +148,12 @@ def early_rounds_of_season_job(spark: SparkSession, source_dir: str) -> DataFram
     return early_rounds(latest_dimension("races", read_feed(spark, source_dir, "races")))
 
 
-def season_results_views(spark: SparkSession, source_dir: str, season: int = 2020) -> DataFrame:
+def season_results_views(spark: SparkSession, source_dir: str, season: int = 2020,
+                         view_name: str | None = None) -> DataFrame:
     """One season of race results through a session, an application-wide and a catalog view.
 
-    The stored race_results table is registered as an external catalog table in
+    The session and application-wide views are named ``view_name`` (the latter
+    in ``global_temp``, readable from any session of the application). The stored race_results table is registered as an external catalog table in
     a database of its own; the three views select the season from it. The rows
     are returned through the permanent view.
     """
@@ -164,8 +166,9 @@ def season_results_views(spark: SparkSession, source_dir: str, season: int = 202
     spark.catalog.createTable(table, path=f"{warehouse}/presentation/race_results", source="parquet")
     spark.catalog.recoverPartitions(table)
     season_rows = spark.table(table).filter(F.col("race_year") == season).select(RACE_RESULTS_COLUMNS)
-    season_rows.createOrReplaceTempView(f"season_results_{tag}")
-    season_rows.createOrReplaceGlobalTempView(f"season_results_{tag}")
+    view_name = view_name or f"season_results_{tag}"
+    season_rows.createOrReplaceTempView(view_name)
+    season_rows.createOrReplaceGlobalTempView(view_name)
     spark.sql(f"CREATE OR REPLACE VIEW {database}.season_results AS SELECT {', '.join(RACE_RESULTS_COLUMNS)} "
               f"FROM {table} WHERE race_year = {int(season)}")
     return spark.table(f"{database}.season_results")

@@ -98,12 +98,28 @@ def calculated_race_results(results: DataFrame, races: DataFrame, drivers: DataF
                     (F.lit(11) - F.col("position")).cast("int").alias("calculated_points")))
 
 
-def calculated_race_results_job(spark: SparkSession, source_dir: str) -> DataFrame:
+def scored_finishes_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Era-neutral scores of all current top-ten finishes, as a DataFrame (not stored)."""
     dims = Dimensions(spark, source_dir)
     results = current_results(read_feed(spark, source_dir, "results"))
     return calculated_race_results(results, dims.races, dims.drivers, dims.constructors)
 
 
+def store_managed(df: DataFrame, database: str, name: str) -> str:
+    """Fully refresh a managed catalog table ``database.name``; returns its qualified name."""
+    table = f"{database}.{name}"
+    df.write.mode("overwrite").format("parquet").saveAsTable(table)
+    return table
+
+
+def calculated_race_results_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Era-neutral scores, overwriting a managed calculated_race_results table on every run."""
+    warehouse = new_work_dir(spark, "presentation-db")
+    database = f"pitwall_presentation_{warehouse.rsplit('-', 1)[-1]}"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{warehouse}'")
+    return spark.table(store_managed(scored_finishes_job(spark, source_dir), database, "calculated_race_results"))
+
+
 def driver_standings_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return driver_standings(race_results_job(spark, source_dir))
 

@@ -35,8 +35,12 @@ def test_matches_reference_sql(spark, request, folder, job, sql, order):
 @pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
 def test_views_and_typed_copy_return_the_season_rows(spark, request, folder):
     source = request.getfixturevalue(folder)
-    views = _without_clock(ex.season_results_views_job(spark, source))
+    name = f"season_view_{folder}"
+    views = _without_clock(ex.season_results_views(spark, source, view_name=name))
     assert_matches_sql(views, ex.SEASON_RESULTS_VIEWS_SQL, source)
+    other = spark.newSession()
+    assert _without_clock(other.table(f"global_temp.{name}")).exceptAll(views).count() == 0
+    assert other.table(f"global_temp.{name}").count() == views.count() == spark.table(name).count()
     full = _without_clock(ex.race_results_typed_copy_job(spark, source))
     rebuilt = _without_clock(ex.race_results_job(spark, source))
     assert full.exceptAll(rebuilt).count() == 0 and rebuilt.exceptAll(full).count() == 0
