@@ -412,3 +412,104 @@ CONSTRUCTOR_POINTS_SHARE_SQL = _prefix(
     "sum(points) OVER (PARTITION BY race_year) END AS share, "
     "CAST(rank() OVER (PARTITION BY race_year ORDER BY points DESC) AS INTEGER) AS share_rank "
     "FROM p LEFT JOIN latest_constructors c ON p.constructor_id = c.constructorId")
+
+
+# ---------------------------------------------------------------------------
+# Further analyses of the same tables
+# ---------------------------------------------------------------------------
+
+def driver_lap_consistency(laps: DataFrame, pit_stops: DataFrame) -> DataFrame:
+    """Spread of each driver's clean-lap times in each race.
+
+    Clean laps are timed laps other than the first lap, a lap on which the
+    driver stopped and the lap after it. ``cv`` is the standard deviation over
+    the mean; NULL below two clean laps.
+    """
+    stop_laps = pit_stops.select("race_id", "driver_id", "lap").union(
+        pit_stops.select("race_id", "driver_id", (F.col("lap") + 1).alias("lap"))).distinct()
+    clean = (laps.filter(F.col("milliseconds").isNotNull() & (F.col("lap") > 1))
+             .join(stop_laps, ["race_id", "driver_id", "lap"], "left_anti"))
+    return (clean.groupBy("race_id", "driver_id")
+            .agg(F.count(F.lit(1)).alias("clean_laps"), F.avg("milliseconds").alias("mean_ms"),
+                 F.stddev_samp("milliseconds").alias("stddev_ms"))
+            .withColumn("cv", F.col("stddev_ms") / F.col("mean_ms")))
+
+
+def driver_lap_consistency_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = Sources(spark, source_dir)
+    return driver_lap_consistency(s.facts("lap_times"), s.facts("pit_stops"))
+
+
+def grid_to_finish_by_era(results: DataFrame, races: DataFrame) -> DataFrame:
+    """Per decade and grid slot: entries, mean finishing order, places gained and finish rate."""
+    return (results.filter(F.col("grid") > 0)
+            .join(races.select("race_id", "race_year"), "race_id")
+            .groupBy((F.floor(F.col("race_year") / 10) * 10).cast("int").alias("decade"), "grid")
+            .agg(F.count(F.lit(1)).alias("entries"), F.avg("position_order").alias("avg_finish_order"),
+                 F.avg(F.col("grid") - F.col("position_order")).alias("avg_places_gained"),
+                 F.avg(F.col("position").isNotNull().cast("double")).alias("finish_rate")))
+
+
+def grid_to_finish_by_era_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = Sources(spark, source_dir)
+    return grid_to_finish_by_era(s.facts("results"), s.dimension("races"))
+
+
+def constructor_reliability(results: DataFrame, races: DataFrame, constructors: DataFrame) -> DataFrame:
+    """Per season and team: entries, cars not classified and the classified share."""
+    per_team = (results.join(races.select("race_id", "race_year"), "race_id")
+                .groupBy("race_year", "constructor_id")
+                .agg(F.count(F.lit(1)).alias("entries"),
+                     F.count_if(F.col("position").isNull()).alias("not_classified")))
+    return (per_team.withColumn("classified_share", 1 - F.col("not_classified") / F.col("entries"))
+            .join(constructors.select("constructor_id", F.col("name").alias("team")), "constructor_id", "left")
+            .select("race_year", "constructor_id", "team", "entries", "not_classified", "classified_share"))
+
+
+def constructor_reliability_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = Sources(spark, source_dir)
+    return constructor_reliability(s.facts("results"), s.dimension("races"), s.dimension("constructors"))
+
+
+def pit_stop_time_by_circuit(pit_stops: DataFrame, races: DataFrame) -> DataFrame:
+    """Per circuit and season: stops with a readable duration, their exact median and fastest time."""
+    timed = (pit_stops.select("race_id", pit_duration_ms("duration").alias("ms")).filter(F.col("ms").isNotNull())
+             .join(races.select("race_id", "race_year", "circuit_id"), "race_id"))
+    return timed.groupBy("circuit_id", "race_year").agg(
+        F.count(F.lit(1)).alias("stops"), F.median("ms").cast("double").alias("median_stop_ms"),
+        F.min("ms").alias("fastest_stop_ms"))
+
+
+def pit_stop_time_by_circuit_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = Sources(spark, source_dir)
+    return pit_stop_time_by_circuit(s.facts("pit_stops"), s.dimension("races"))
+
+
+DRIVER_LAP_CONSISTENCY_SQL = _prefix(
+    "stop_laps AS (SELECT raceId, driverId, lap FROM current_pit_stops UNION "
+    "SELECT raceId, driverId, lap + 1 FROM current_pit_stops)") + (
+    "SELECT l.raceId AS race_id, l.driverId AS driver_id, count(*) AS clean_laps, avg(l.milliseconds) AS mean_ms, "
+    "stddev_samp(l.milliseconds) AS stddev_ms, stddev_samp(l.milliseconds) / avg(l.milliseconds) AS cv "
+    "FROM current_lap_times l WHERE l.milliseconds IS NOT NULL AND l.lap > 1 AND NOT EXISTS "
+    "(SELECT 1 FROM stop_laps s WHERE s.raceId = l.raceId AND s.driverId = l.driverId AND s.lap = l.lap) "
+    "GROUP BY 1, 2")
+
+GRID_TO_FINISH_BY_ERA_SQL = _prefix() + (
+    "SELECT CAST(floor(r.year / 10) * 10 AS INTEGER) AS decade, f.grid, count(*) AS entries, "
+    "avg(f.positionOrder) AS avg_finish_order, avg(f.grid - f.positionOrder) AS avg_places_gained, "
+    "avg(CASE WHEN f.position IS NOT NULL THEN 1.0 ELSE 0.0 END)::DOUBLE AS finish_rate "
+    "FROM current_results f JOIN latest_races r ON f.raceId = r.raceId WHERE f.grid > 0 GROUP BY 1, 2")
+
+CONSTRUCTOR_RELIABILITY_SQL = _prefix(
+    "t AS (SELECT r.year AS race_year, f.constructorId AS constructor_id, count(*) AS entries, "
+    "count(*) FILTER (WHERE f.position IS NULL) AS not_classified FROM current_results f "
+    "JOIN latest_races r ON f.raceId = r.raceId GROUP BY 1, 2)") + (
+    "SELECT race_year, constructor_id, c.name AS team, entries, not_classified, "
+    "1 - not_classified / entries AS classified_share FROM t "
+    "LEFT JOIN latest_constructors c ON t.constructor_id = c.constructorId")
+
+PIT_STOP_TIME_BY_CIRCUIT_SQL = _prefix() + (
+    "SELECT r.circuitId AS circuit_id, r.year AS race_year, count(*) AS stops, "
+    "quantile_cont(CAST(ms AS DOUBLE), 0.5) AS median_stop_ms, min(ms) AS fastest_stop_ms "
+    f"FROM (SELECT raceId, {pit_duration_ms_sql('duration')} AS ms FROM current_pit_stops) p "
+    "JOIN latest_races r ON p.raceId = r.raceId WHERE ms IS NOT NULL GROUP BY 1, 2")

@@ -21,6 +21,10 @@ CASES = [
     (rs.race_lap_time_stats_job, rs.RACE_LAP_TIME_STATS_SQL),
     (rs.finish_status_trends_job, rs.FINISH_STATUS_TRENDS_SQL),
     (rs.constructor_points_share_job, rs.CONSTRUCTOR_POINTS_SHARE_SQL),
+    (rs.driver_lap_consistency_job, rs.DRIVER_LAP_CONSISTENCY_SQL),
+    (rs.grid_to_finish_by_era_job, rs.GRID_TO_FINISH_BY_ERA_SQL),
+    (rs.constructor_reliability_job, rs.CONSTRUCTOR_RELIABILITY_SQL),
+    (rs.pit_stop_time_by_circuit_job, rs.PIT_STOP_TIME_BY_CIRCUIT_SQL),
 ]
 
 
