@@ -77,3 +77,11 @@ def test_quoted_number_reads_as_null(spark):
         .write.text(path)
     row = spark.read.schema(FEEDS["results"].raw_schema).json(path).first()
     assert row["resultId"] is None and row["points"] is None and row["raceId"] == 1
+
+
+def test_multiset_difference_counts_copies(spark):
+    # Made-up rows for the test: a row written twice but read once, and a row only read.
+    written = spark.createDataFrame([(1, "a"), (1, "a"), (2, None)], "k BIGINT, v STRING")
+    read = spark.createDataFrame([(1, "a"), (2, None), (3, "c")], "k BIGINT, v STRING")
+    row = rf.multiset_difference(written, read).first()
+    assert (row.rows_written, row.rows_read, row.rows_differing) == (3, 3, 2)
