@@ -76,11 +76,15 @@ def test_repeated_merge_key_is_rejected(spark):
         check_unique(spark.createDataFrame([(1, "a"), (1, "b")], "k BIGINT, v STRING"), ["k"])
 
 
-def test_batch_report_matches_replay(spark, small_dir):
-    report = sorted(tuple(r) for r in loading.ingest_batch_job(spark, small_dir, "2024-01-07").collect())
-    replay = loading.replay_deliveries_job(spark, small_dir)
-    row = sorted(tuple(r)[1:] for r in replay.filter(F.col("file_date") == "2024-01-07").collect())
-    assert report == row
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_batch_report_matches_replay(spark, request, folder):
+    source = request.getfixturevalue(folder)
+    replay = loading.replay_deliveries_job(spark, source)
+    dates = sorted(r[0] for r in read_feed(spark, source, "results").select("file_date").distinct().collect())
+    for day in ["2024-01-07", dates[1], dates[-1]]:
+        report = sorted(tuple(r) for r in loading.ingest_batch_job(spark, source, day).collect())
+        row = sorted(tuple(r)[1:] for r in replay.filter(F.col("file_date") == day).collect())
+        assert report == row, day
 
 
 @pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
