@@ -196,10 +196,12 @@ def race_results_runs(spark: SparkSession, source_dir: str, first: str | None, l
     accepted = rows.filter(all_not_null(FEEDS["results"].id_columns))
     facts = dedupe_delivery("results", accepted.select(
         [F.col(c).alias(FEEDS["results"].renames.get(c, c)) for c in accepted.columns if c != "statusId"]))
-    dates = facts.select("file_date").distinct()
+    # The delivery calendar, read from the file_date column alone.
+    calendar = rows.select("file_date").distinct()
+    dates = calendar
     for name in ("races", "circuits", "drivers", "constructors"):
         dim_dates = read_feed(spark, source_dir, name).select("file_date").distinct()
-        dates = dates.join(_snapshot_for_delivery(dates.select("file_date"), dim_dates, name), "file_date")
+        dates = dates.join(_snapshot_for_delivery(calendar, dim_dates, name), "file_date")
 
     races_all = _dated("races", read_feed(spark, source_dir, "races"))
     circuits_all = _dated("circuits", read_feed(spark, source_dir, "circuits"))
