@@ -1,88 +1,66 @@
 """Live lap positions from a stream of lap-timing deliveries.
 
-A stateful operator keyed by (race, driver) keeps the laps seen so far, each
-from its newest delivery; a late lap updates its race when it arrives. The
-state of one key is one driver's laps in one race, so it stays small however
-long the stream runs. Emitted rows are merged into a keyed table.
+Each micro-batch merges its lap rows into a keyed lap table (race, driver,
+lap), newest delivery first and, within one delivery, the row with the
+smallest values, so late laps update their race and rows split over batches
+give the same table in any order. The summaries of the (race, driver) pairs
+the batch touched are then recomputed from their stored laps and merged into
+the positions table. The lap table is the stream's state: it lives in shared
+storage, so it survives restarts, and every step runs inside Spark's engine.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-from pitwall.operators.changes import upsert
-from pitwall.plans.ingest import race_bucket
-
-OUTPUT_SCHEMA = "race_id BIGINT, driver_id BIGINT, last_lap INT, position INT, laps_seen BIGINT, elapsed_ms BIGINT"
-STATE_SCHEMA = "laps ARRAY<INT>, file_dates ARRAY<STRING>, positions ARRAY<INT>, times ARRAY<STRING>, ms ARRAY<INT>"
-
-
-def _value_order(entry: tuple) -> tuple:
-    """Order of differing rows within one delivery: smallest values first, NULL before any value."""
-    return tuple((v is not None, v if v is not None else 0) for v in entry[1:])
-
 
-def _newer(candidate: tuple, held: tuple | None) -> bool:
-    if held is None:
-        return True
-    if candidate[0] != held[0]:
-        return candidate[0] > held[0]
-    return _value_order(candidate) < _value_order(held)
+from pitwall.operators.changes import read_stored, upsert, upsert_latest
+from pitwall.plans.ingest import current_facts, race_bucket
 
+LAP_KEYS = ["race_id", "driver_id", "lap"]
+LAP_VALUES = ["position", "time", "milliseconds"]
 
-def _clean(value):
-    return None if pd.isna(value) else value
 
-
-def _update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    laps: dict = {}
-    if state.exists:
-        for lap, *entry in zip(*state.get):
-            laps[int(lap)] = tuple(entry)
-    for batch in batches:
-        for lap, day, pos, time, ms in zip(batch["lap"], batch["file_date"], batch["position"], batch["time"],
-                                           batch["milliseconds"]):
-            pos, time, ms = _clean(pos), _clean(time), _clean(ms)
-            candidate = (day, None if pos is None else int(pos), time, None if ms is None else int(ms))
-            if _newer(candidate, laps.get(int(lap))):
-                laps[int(lap)] = candidate
-    ordered = sorted(laps)
-    state.update((ordered, *[[laps[k][i] for k in ordered] for i in range(4)]))
-    last = ordered[-1]
-    yield pd.DataFrame({
-        "race_id": [key[0]], "driver_id": [key[1]], "last_lap": [last], "position": [laps[last][1]],
-        "laps_seen": [len(ordered)], "elapsed_ms": [sum(laps[k][3] or 0 for k in ordered)],
-    }).astype({"position": "Int32", "last_lap": "int32"})
+def lap_positions_batch(laps: DataFrame) -> DataFrame:
+    """Latest lap, its position, distinct laps and elapsed time per race and driver from current lap rows."""
+    return (laps.groupBy("race_id", "driver_id").agg(
+        F.max("lap").alias("last_lap"), F.max_by("position", "lap").alias("position"),
+        F.count(F.lit(1)).alias("laps_seen"),
+        F.sum(F.coalesce(F.col("milliseconds"), F.lit(0))).cast("bigint").alias("elapsed_ms")))
 
 
-def lap_positions(laps: DataFrame) -> DataFrame:
-    """Streaming latest lap, position, distinct laps and elapsed time per race and driver."""
-    accepted = laps.filter(F.col("raceId").isNotNull() & F.col("driverId").isNotNull() & F.col("lap").isNotNull())
-    return (accepted.select(F.col("raceId").alias("race_id"), F.col("driverId").alias("driver_id"), "lap",
-                            "position", "time", "milliseconds", "file_date")
-            .groupBy("race_id", "driver_id")
-            .applyInPandasWithState(_update, OUTPUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout))
+def laps_path(warehouse: str) -> str:
+    return f"{warehouse.rstrip('/')}/state/live_laps"
 
 
 def positions_path(warehouse: str) -> str:
     return f"{warehouse.rstrip('/')}/presentation/live_lap_positions"
 
 
+def apply_laps_batch(spark: SparkSession, batch: DataFrame, warehouse: str) -> None:
+    """Merge one micro-batch of lap deliveries and refresh the touched positions."""
+    laps = (current_facts("lap_times", batch).select(*LAP_KEYS, *LAP_VALUES, "file_date")
+            .withColumn("race_bucket", race_bucket()))
+    upsert_latest(spark, laps, laps_path(warehouse), LAP_KEYS, "race_bucket", "file_date", LAP_VALUES)
+    touched = laps.select("race_id", "driver_id", "race_bucket").distinct()
+    # One value per touched race-id range: bounded by the number of ranges.
+    buckets = [r[0] for r in touched.select("race_bucket").distinct().collect()]
+    if not buckets:
+        return
+    stored = read_stored(spark, laps_path(warehouse), laps.schema).filter(F.col("race_bucket").isin(buckets))
+    refreshed = lap_positions_batch(stored.join(touched.drop("race_bucket"), ["race_id", "driver_id"], "left_semi"))
+    upsert(spark, refreshed.withColumn("race_bucket", race_bucket()), positions_path(warehouse),
+           ["race_id", "driver_id"], "race_bucket")
+
+
 def start_lap_positions(spark: SparkSession, laps: DataFrame, warehouse: str, checkpoint: str,
                         available_now: bool = True) -> StreamingQuery:
-    """Run :func:`lap_positions` into a table keyed by race and driver."""
+    """Keep the live positions table current from a stream of lap deliveries."""
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        upsert(spark, batch.withColumn("race_bucket", race_bucket()), positions_path(warehouse),
-               ["race_id", "driver_id"], "race_bucket")
+        apply_laps_batch(spark, batch, warehouse)
 
-    writer = (lap_positions(laps).writeStream.outputMode("update").foreachBatch(each_batch)
-              .option("checkpointLocation", checkpoint))
+    writer = laps.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
@@ -90,13 +68,3 @@ def start_lap_positions(spark: SparkSession, laps: DataFrame, warehouse: str, ch
 def read_lap_positions(spark: SparkSession, warehouse: str) -> DataFrame:
     return spark.read.parquet(positions_path(warehouse)).select(
         "race_id", "driver_id", "last_lap", "position", "laps_seen", "elapsed_ms")
-
-
-
-
-def lap_positions_batch(laps: DataFrame) -> DataFrame:
-    """The same positions computed in one batch pass over current lap rows (race_id, driver_id, lap, ...)."""
-    return (laps.groupBy("race_id", "driver_id").agg(
-        F.max("lap").alias("last_lap"), F.max_by("position", "lap").alias("position"),
-        F.count(F.lit(1)).alias("laps_seen"),
-        F.sum(F.coalesce(F.col("milliseconds"), F.lit(0))).cast("bigint").alias("elapsed_ms")))
