@@ -179,16 +179,8 @@ def _snapshot_for_delivery(fact_dates: DataFrame, snapshot_dates: DataFrame, nam
             .filter(F.col("tie") == 1).select("file_date", f"{name}_snapshot"))
 
 
-def race_results_runs(spark: SparkSession, source_dir: str, first: str | None, last: str,
-                      clock: dt.datetime | None = None) -> DataFrame:
-    """Upsert source of the incremental race_results runs for deliveries ``first``..``last``.
-
-    A run for delivery E joins E's deduped results to the newest dimension
-    snapshots dated on or before E, sets aside NULL driver names and keeps the
-    lowest result id per race and driver name. Runs of several deliveries are
-    collapsed to the row of the latest run per key, which is what upserting
-    them in date order would leave.
-    """
+def _run_rows(spark: SparkSession, source_dir: str, first: str | None, last: str) -> DataFrame:
+    """Deduped results of deliveries ``first``..``last`` joined to the dimension snapshots of their date."""
     delivered = read_feed(spark, source_dir, "results")
     rows = delivered.filter(F.col("file_date") <= F.lit(last))
     if first is not None:
@@ -221,8 +213,21 @@ def race_results_runs(spark: SparkSession, source_dir: str, first: str | None, l
                     ["driver_id", "drivers_snapshot"])
               .join(teams_all.select("constructor_id", "constructors_snapshot", F.col("name").alias("team")),
                     ["constructor_id", "constructors_snapshot"])
-              .filter(F.col("driver_name").isNotNull())
               .withColumn("race_time", F.col("time")))
+    return joined
+
+
+def race_results_runs(spark: SparkSession, source_dir: str, first: str | None, last: str,
+                      clock: dt.datetime | None = None) -> DataFrame:
+    """Upsert source of the incremental race_results runs for deliveries ``first``..``last``.
+
+    A run for delivery E joins E's deduped results to the newest dimension
+    snapshots dated on or before E, sets aside NULL driver names and keeps the
+    lowest result id per race and driver name. Runs of several deliveries are
+    collapsed to the row of the latest run per key, which is what upserting
+    them in date order would leave.
+    """
+    joined = _run_rows(spark, source_dir, first, last).filter(F.col("driver_name").isNotNull())
     per_run = keep_first(joined, ["file_date", "race_id", "driver_name"], [F.col("result_id").asc()])
     latest = keep_first(per_run, ["race_id", "driver_name"], [F.col("file_date").desc()])
     return latest.withColumn("created_date", clock_column(clock)).select(RACE_RESULTS_COLUMNS)
@@ -238,19 +243,33 @@ def _dated(name: str, delivered: DataFrame) -> DataFrame:
 
 def race_results_incremental(spark: SparkSession, source_dir: str, warehouse: str, file_date: str,
                              clock: dt.datetime | None = None) -> None:
-    """Run the incremental race_results load for one delivery: upsert on race and driver name."""
+    """Run the incremental race_results load for one delivery: upsert on race and driver name.
+
+    Rows whose driver name is NULL are kept aside in ``quarantine/race_results``.
+    """
     from pitwall.operators.changes import upsert
 
+    _set_aside_unnamed(spark, source_dir, warehouse, file_date, file_date)
     source = race_results_runs(spark, source_dir, file_date, file_date, clock).withColumn("race_bucket", race_bucket())
     upsert(spark, source, presentation_path(warehouse, "race_results"), ["race_id", "driver_name"], "race_bucket")
 
 
+def _set_aside_unnamed(spark: SparkSession, source_dir: str, warehouse: str, first: str | None, last: str) -> None:
+    """Keep the runs' rows whose driver name is NULL in ``quarantine/race_results``, by delivery."""
+    set_aside = _run_rows(spark, source_dir, first, last).filter(F.col("driver_name").isNull())
+    (set_aside.select("result_id", "race_id", "driver_id", "constructor_id", "file_date")
+     .withColumn("reason", F.lit("null_driver_name")).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("file_date")
+     .parquet(f"{warehouse.rstrip('/')}/quarantine/race_results"))
+
+
 def store_race_results_before(spark: SparkSession, source_dir: str, warehouse: str, before: str,
                               clock: dt.datetime | None = None) -> None:
     """Store race_results as the incremental runs of every delivery before ``before`` leave it."""
     last = read_feed(spark, source_dir, "results").filter(F.col("file_date") < F.lit(before)) \
         .agg(F.max("file_date")).first()[0]
     if last is not None:
+        _set_aside_unnamed(spark, source_dir, warehouse, None, last)
         store_race_results(race_results_runs(spark, source_dir, None, last, clock), warehouse)
 
 

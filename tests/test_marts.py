@@ -57,3 +57,12 @@ def test_refresh_rewrites_only_touched_seasons(spark, request, folder):
     stored = marts.read_standings(spark, warehouse, "driver_standings", marts.DRIVER_STANDINGS_COLUMNS)
     fresh = marts.driver_standings(marts.read_race_results(spark, warehouse))
     assert _same(stored, fresh)
+
+
+def test_unnamed_drivers_are_set_aside(spark, odd_dir):
+    warehouse = new_work_dir(spark, "t")
+    marts.store_race_results_before(spark, odd_dir, warehouse, "2099-01-01")
+    stored = marts.read_race_results(spark, warehouse)
+    assert stored.filter(F.col("driver_name").isNull()).count() == 0
+    aside = spark.read.parquet(f"{warehouse}/quarantine/race_results")
+    assert aside.filter(F.col("reason") != "null_driver_name").count() == 0
