@@ -7,8 +7,9 @@ takes the smallest label of its members, a member the smallest label of its
 groups. Each round then follows every label to its own label (pointer
 jumping), which shortens long chains quickly. Rounds repeat until no label
 changes, so the result is the exact fixed point whatever the number of rounds.
-Each round's labels are checkpointed to the shared checkpoint folder
-to keep the plan short and compute each round once.
+Each round's labels are written to the shared checkpoint folder and read
+back, which keeps the plan short, computes each round once and keeps the
+optimizer's size estimates true to the data.
 """
 
 from __future__ import annotations
@@ -16,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pitwall.session import materialize
+
 
 def connected_components(members: DataFrame, memberships: DataFrame, member: str, groups: list,
                          checkpoint_every: int = 1, max_rounds: int = 10_000) -> DataFrame:
@@ -25,9 +28,11 @@ def connected_components(members: DataFrame, memberships: DataFrame, member: str
     holds ``member`` plus the ``groups`` columns. Members without groups are
     their own component.
     """
+    spark = members.sparkSession
     # Materialize the inputs once so each round reads them instead of recomputing them.
-    edges = memberships.select(member, *groups).distinct().checkpoint()
-    labels = members.select(member).distinct().withColumn("label", F.col(member)).checkpoint()
+    edges = materialize(memberships.select(member, *groups).distinct(), spark, "components-edges")
+    labels = materialize(members.select(member).distinct().withColumn("label", F.col(member)), spark,
+                         "components-labels")
     for round_number in range(1, max_rounds + 1):
         group_label = (edges.join(labels, member)
                        .groupBy(*groups).agg(F.min("label").alias("group_label")))
@@ -39,7 +44,7 @@ def connected_components(members: DataFrame, memberships: DataFrame, member: str
         jumped = (stepped.join(parent, "label", "left")
                   .select(member, F.least("label", F.coalesce("parent_label", "label")).alias("label")))
         if round_number % checkpoint_every == 0:
-            jumped = jumped.checkpoint()
+            jumped = materialize(jumped, spark, "components-labels")
         changed = (jumped.join(labels.withColumnRenamed("label", "previous"), member)
                    .filter(F.col("label") != F.col("previous")).limit(1).count())
         labels = jumped

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from pitwall.operators.dedupe import keep_first
 from pitwall.plans.racing_stats import Sources
+from pitwall.session import materialize
 
 FEATURES = ["race_year", "grid_position", "pit_lane_start", "qualifying_position", "has_qualifying",
             "field_size", "driver_prev_rate", "driver_prev_entries", "team_prev_rate", "driver_rate_to_date"]
@@ -206,31 +207,52 @@ def elo_replay(rows, k: float = ELO_K, start: float = ELO_START):
                          "races": [counts[d] for d in ratings]})
 
 
-def driver_elo_ratings(results: DataFrame, races: DataFrame, seasons_per_step: int = 5) -> DataFrame:
+def season_stretches(season_rows: dict, max_rows: int) -> list:
+    """Consecutive seasons packed into stretches of at most ``max_rows`` entries.
+
+    A single season larger than the budget is a stretch of its own: the races
+    inside a season must be replayed in order.
+    """
+    stretches, current, size = [], [], 0
+    for season in sorted(season_rows):
+        rows = season_rows[season]
+        if current and size + rows > max_rows:
+            stretches.append(current)
+            current, size = [], 0
+        current.append(season)
+        size += rows
+    if current:
+        stretches.append(current)
+    return stretches
+
+
+def driver_elo_ratings(results: DataFrame, races: DataFrame, max_rows_per_step: int = 1_000_000) -> DataFrame:
     """Elo rating of every driver after replaying all races in date order.
 
     Ratings depend on every earlier race, so the replay is sequential by
-    nature. It runs as a chain of Spark steps over stretches of seasons: each
-    step joins the stretch's entries to the ratings so far and replays the
-    stretch in one task, and the new ratings are checkpointed to cut lineage.
-    A step's task holds only that stretch's entries and participants' ratings.
+    nature. It runs as a chain of Spark steps over stretches of consecutive
+    seasons holding at most ``max_rows_per_step`` entries: each step joins the
+    stretch's entries to the ratings so far and replays the stretch in one
+    task, and the new ratings are written to the checkpoint folder to cut lineage. A step's task
+    therefore holds a bounded number of entries, and small tables need few steps.
     """
     entries = (keep_first(results, ["race_id", "driver_id"], [F.col("result_id").asc()])
                .join(races.select("race_id", "race_year", "race_date"), "race_id")
-               .select("race_year", "race_date", "race_id", "driver_id", "position_order")).checkpoint()
+               .select("race_year", "race_date", "race_id", "driver_id", "position_order"))
     spark = results.sparkSession
-    # The season calendar: one value per season.
-    seasons = sorted(r[0] for r in entries.select("race_year").distinct().collect())
+    entries = materialize(entries, spark, "elo-entries")
+    # Entries per season: one row per season.
+    season_rows = {r[0]: r[1] for r in entries.groupBy("race_year").count().collect()}
     ratings = spark.createDataFrame([], ELO_SCHEMA)
-    for i in range(0, len(seasons), seasons_per_step):
-        stretch = seasons[i:i + seasons_per_step]
+    for step, stretch in enumerate(season_stretches(season_rows, max_rows_per_step)):
         rows = (entries.filter(F.col("race_year").isin(stretch))
-                .join(ratings, "driver_id", "left").withColumn("stretch", F.lit(i)))
+                .join(ratings, "driver_id", "left").withColumn("stretch", F.lit(step)))
         updated = rows.groupBy("stretch").applyInPandas(lambda pdf: elo_replay(pdf), ELO_SCHEMA)
         ratings = (ratings.join(updated.withColumnsRenamed({"rating": "new_rating", "races": "new_races"}),
                                 "driver_id", "full")
                    .select("driver_id", F.coalesce("new_rating", "rating").alias("rating"),
-                           F.coalesce("new_races", "races").alias("races"))).checkpoint()
+                           F.coalesce("new_races", "races").alias("races")))
+        ratings = materialize(ratings, spark, "elo-ratings")
     return ratings
 
 

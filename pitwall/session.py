@@ -63,3 +63,16 @@ def table_exists(spark: SparkSession, path: str, fmt: str = "parquet") -> bool:
     except AnalysisException:
         return False
     return True
+
+
+def materialize(df, spark: SparkSession, label: str):
+    """Write ``df`` to a fresh Parquet table under the checkpoint root and read it back.
+
+    This cuts the lineage like ``DataFrame.checkpoint`` but also resets the
+    optimizer's size estimates to the real file sizes; chained checkpoints keep
+    the estimates of their original plans, which compound over many rounds of
+    an iterative job.
+    """
+    path = new_work_dir(spark, label)
+    df.write.parquet(path)
+    return spark.read.parquet(path)

@@ -59,7 +59,7 @@ def _plain_elo(rows):
 @pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
 def test_elo_matches_a_plain_replay(spark, request, folder):
     s = Sources(spark, request.getfixturevalue(folder))
-    got = {r.driver_id: r for r in models.driver_elo_ratings(s.facts("results"), s.race_dates(), 7).collect()}
+    got = {r.driver_id: r for r in models.driver_elo_ratings(s.facts("results"), s.race_dates(), 400).collect()}
     rows = models._entries(s.facts("results"), s.race_dates()).select(
         "race_date", "race_id", "driver_id", "position_order").collect()
     ratings, counts = _plain_elo(rows)
@@ -83,3 +83,9 @@ def test_strength_orders_a_dominant_teammate_first(spark):
     races = spark.createDataFrame([(r, 2020) for r in range(1, 13)], "race_id BIGINT, race_year INT")
     got = {r.driver_id: r.strength for r in models.era_adjusted_driver_strength(results, races).collect()}
     assert got[1] > got[2] > got[3]
+
+
+def test_season_stretches_respect_the_budget():
+    counts = {2000: 5, 2001: 5, 2002: 20, 2003: 1, 2004: 1}
+    assert models.season_stretches(counts, 10) == [[2000, 2001], [2002], [2003, 2004]]
+    assert models.season_stretches(counts, 100) == [[2000, 2001, 2002, 2003, 2004]]
