@@ -28,6 +28,7 @@ def load_audit_counts(facts: dict) -> DataFrame:
 
 
 def load_audit_counts_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current rows per race in each fact table, by feed then highest race id first."""
     return load_audit_counts({name: current_facts(name, read_feed(spark, source_dir, name)) for name in FACT_FEEDS})
 
 
@@ -174,6 +175,7 @@ def orphan_references(facts: dict, dims: dict) -> DataFrame:
 
 
 def orphan_references_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ids used by current fact rows (and circuits used by races) that no latest snapshot knows."""
     facts = {name: current_facts(name, read_feed(spark, source_dir, name)) for name in FACT_FEEDS}
     dims = {name: latest_dimension(name, read_feed(spark, source_dir, name))
             for name in ("races", "drivers", "constructors", "circuits")}
@@ -231,6 +233,7 @@ def late_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def late_arrivals_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Delivered fact rows per feed by whole weeks after their race's due delivery."""
     return late_arrivals(spark, source_dir)
 
 
@@ -274,6 +277,7 @@ def result_corrections(delivered: DataFrame) -> DataFrame:
 
 
 def result_corrections_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Results whose values a later delivery changed, with old and new points and position."""
     return result_corrections(read_feed(spark, source_dir, "results"))
 
 

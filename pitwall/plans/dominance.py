@@ -121,18 +121,22 @@ def dominant_teams_era_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def ranked_drivers_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All-time dominant drivers with their competition rank by average score."""
     return ranked_drivers(scored_finishes_job(spark, source_dir))
 
 
 def ranked_teams_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All-time dominant teams with their competition rank by average score."""
     return ranked_teams(scored_finishes_job(spark, source_dir))
 
 
 def top_drivers_by_season_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Season-by-season measures of the ten highest-ranked dominant drivers (ties included)."""
     return top_drivers_by_season(scored_finishes_job(spark, source_dir))
 
 
 def top_teams_by_season_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Season-by-season measures of the five highest-ranked dominant teams (ties included)."""
     return top_teams_by_season(scored_finishes_job(spark, source_dir))
 
 

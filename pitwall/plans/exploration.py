@@ -40,6 +40,7 @@ def races_with_circuits(races: DataFrame, circuits: DataFrame, season: int = 201
 
 
 def races_with_circuits_job(spark: SparkSession, source_dir: str, season: int = 2019) -> DataFrame:
+    """The 2019 races with their circuit's name, location and country."""
     return races_with_circuits(latest_dimension("races", read_feed(spark, source_dir, "races")),
                                latest_dimension("circuits", read_feed(spark, source_dir, "circuits")), season)
 
@@ -52,6 +53,7 @@ def driver_points_totals(race_results: DataFrame) -> DataFrame:
 
 
 def driver_points_totals_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Points and distinct races per driver over the whole race results."""
     return driver_points_totals(race_results_job(spark, source_dir))
 
 
@@ -64,6 +66,7 @@ def driver_season_points(race_results: DataFrame, seasons: tuple = (2019, 2020),
 
 
 def driver_season_points_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Points, distinct races and points rank per driver in 2019 and 2020."""
     return driver_season_points(race_results_job(spark, source_dir))
 
 
@@ -76,6 +79,7 @@ def results_global_summary(race_results: DataFrame) -> DataFrame:
 
 
 def results_global_summary_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whole-table totals of the race results in one row."""
     return results_global_summary(race_results_job(spark, source_dir))
 
 
@@ -85,6 +89,7 @@ def nationality_sample(drivers: DataFrame, nationality: str = "British", n: int
 
 
 def british_drivers_sample_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Up to ten drivers whose nationality is exactly 'British'."""
     return nationality_sample(_drivers(spark, source_dir))
 
 
@@ -95,6 +100,7 @@ def driver_name_parts(drivers: DataFrame) -> DataFrame:
 
 
 def driver_name_parts_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """First name and surname: the first and second space-separated pieces of the name."""
     return driver_name_parts(_drivers(spark, source_dir))
 
 
@@ -105,6 +111,7 @@ def driver_birth_months(drivers: DataFrame) -> DataFrame:
 
 
 def driver_birth_months_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each driver's birth date as dd-MM-yyyy with the month's number and name."""
     return driver_birth_months(_drivers(spark, source_dir))
 
 
@@ -115,6 +122,7 @@ def youngest_drivers(drivers: DataFrame) -> DataFrame:
 
 
 def youngest_drivers_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every driver born on the latest birth date on record."""
     return youngest_drivers(_drivers(spark, source_dir))
 
 
@@ -126,6 +134,7 @@ def age_rank_by_nationality(drivers: DataFrame) -> DataFrame:
 
 
 def age_rank_by_nationality_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Drivers ranked by age within nationality, oldest first."""
     return age_rank_by_nationality(_drivers(spark, source_dir))
 
 
@@ -145,6 +154,7 @@ def early_rounds(races: DataFrame, seasons=(2019,), max_round: int = 5) -> DataF
 
 
 def early_rounds_of_season_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The first five rounds of 2019 from the latest races snapshot."""
     return early_rounds(latest_dimension("races", read_feed(spark, source_dir, "races")))
 
 
@@ -153,7 +163,8 @@ def season_results_views(spark: SparkSession, source_dir: str, season: int = 202
     """One season of race results through a session, an application-wide and a catalog view.
 
     The session and application-wide views are named ``view_name`` (the latter
-    in ``global_temp``, readable from any session of the application). The stored race_results table is registered as an external catalog table in
+    in ``global_temp``, readable from any session of the application). The
+    stored race_results table is registered as an external catalog table in
     a database of its own; the three views select the season from it. The rows
     are returned through the permanent view.
     """
@@ -175,6 +186,7 @@ def season_results_views(spark: SparkSession, source_dir: str, season: int = 202
 
 
 def season_results_views_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 2020 race results read through session, application-wide and catalog views."""
     return season_results_views(spark, source_dir)
 
 
@@ -202,6 +214,7 @@ def race_results_typed_copy(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def race_results_typed_copy_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Race results stored in a declared external table and a query-created table."""
     return race_results_typed_copy(spark, source_dir)
 
 

@@ -121,10 +121,12 @@ def calculated_race_results_job(spark: SparkSession, source_dir: str) -> DataFra
 
 
 def driver_standings_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Driver standings per season, driver and team from the full race results (not stored)."""
     return driver_standings(race_results_job(spark, source_dir))
 
 
 def constructor_standings_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Team standings per season from the full race results (not stored)."""
     return constructor_standings(race_results_job(spark, source_dir))
 
 

@@ -87,6 +87,7 @@ def points_finish_model(results: DataFrame, races: DataFrame, qualifying: DataFr
 
 
 def points_finish_model_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Chance of scoring points for each 2024 entry, learned from seasons up to 2023."""
     s = Sources(spark, source_dir)
     return points_finish_model(s.facts("results"), s.race_dates(), s.facts("qualifying"))
 
@@ -159,6 +160,7 @@ def era_adjusted_driver_strength(results: DataFrame, races: DataFrame, reg: floa
 
 
 def era_adjusted_driver_strength_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Driver strength net of car and era from teammate duels."""
     s = Sources(spark, source_dir)
     return era_adjusted_driver_strength(s.facts("results"), s.dimension("races"))
 
@@ -257,5 +259,6 @@ def driver_elo_ratings(results: DataFrame, races: DataFrame, max_rows_per_step:
 
 
 def driver_elo_ratings_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Elo rating and races counted per driver after replaying every race in date order."""
     s = Sources(spark, source_dir)
     return driver_elo_ratings(s.facts("results"), s.race_dates())

@@ -64,6 +64,7 @@ def season_points_progression(results: DataFrame, races: DataFrame) -> DataFrame
 
 
 def season_points_progression_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each driver's running points total through each season, race by race."""
     s = Sources(spark, source_dir)
     return season_points_progression(s.facts("results"), s.race_dates())
 
@@ -80,6 +81,7 @@ def season_champions(results: DataFrame, races: DataFrame, drivers: DataFrame) -
 
 
 def season_champions_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each season's champions by points, then wins, ties kept."""
     s = Sources(spark, source_dir)
     return season_champions(s.facts("results"), s.dimension("races"), s.dimension("drivers"))
 
@@ -96,6 +98,7 @@ def circuit_winners(results: DataFrame, races: DataFrame, circuits: DataFrame, d
 
 
 def circuit_winners_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Wins per circuit and driver with each driver's rank among the circuit's winners."""
     s = Sources(spark, source_dir)
     return circuit_winners(s.facts("results"), s.dimension("races"), s.dimension("circuits"), s.dimension("drivers"))
 
@@ -109,6 +112,7 @@ def driver_circuit_performance(results: DataFrame, races: DataFrame) -> DataFram
 
 
 def driver_circuit_performance_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Starts, points, mean finishing order and best finish per driver and circuit."""
     s = Sources(spark, source_dir)
     return driver_circuit_performance(s.facts("results"), s.dimension("races"))
 
@@ -124,6 +128,7 @@ def pit_stop_summary(pit_stops: DataFrame, results: DataFrame) -> DataFrame:
 
 
 def pit_stop_summary_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pit stops per race and team with mean and fastest durations."""
     s = Sources(spark, source_dir)
     return pit_stop_summary(s.facts("pit_stops"), s.facts("results"))
 
@@ -143,6 +148,7 @@ def pit_strategy_outcome(results: DataFrame, pit_stops: DataFrame, races: DataFr
 
 
 def pit_strategy_outcome_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Race outcomes by number of pit stops, per season, over races with pit stops."""
     s = Sources(spark, source_dir)
     return pit_strategy_outcome(s.facts("results"), s.facts("pit_stops"), s.dimension("races"))
 
@@ -155,6 +161,7 @@ def fastest_laps_per_race(laps: DataFrame) -> DataFrame:
 
 
 def fastest_laps_per_race_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every lap equal to its race's fastest lap time."""
     return fastest_laps_per_race(Sources(spark, source_dir).facts("lap_times"))
 
 
@@ -169,6 +176,7 @@ def race_position_changes(laps: DataFrame) -> DataFrame:
 
 
 def race_position_changes_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per race and driver: first and last lap, positions on them and places gained."""
     return race_position_changes(Sources(spark, source_dir).facts("lap_times"))
 
 
@@ -188,6 +196,7 @@ def qualifying_best_times(qualifying: DataFrame) -> DataFrame:
 
 
 def qualifying_best_times_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Qualifying times in milliseconds, each driver's best session and gap to pole."""
     return qualifying_best_times(Sources(spark, source_dir).facts("qualifying"))
 
 
@@ -205,6 +214,7 @@ def qualifying_vs_finish(results: DataFrame, qualifying: DataFrame) -> DataFrame
 
 
 def qualifying_vs_finish_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per driver: qualifying position against finishing order over races with both."""
     s = Sources(spark, source_dir)
     return qualifying_vs_finish(s.facts("results"), s.facts("qualifying"))
 
@@ -229,6 +239,7 @@ def teammate_head_to_head(results: DataFrame, races: DataFrame) -> DataFrame:
 
 
 def teammate_head_to_head_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per season, team and pair of its drivers: shared races and who finished ahead."""
     s = Sources(spark, source_dir)
     return teammate_head_to_head(s.facts("results"), s.dimension("races"))
 
@@ -246,6 +257,7 @@ def driver_career_summary(results: DataFrame, races: DataFrame, drivers: DataFra
 
 
 def driver_career_summary_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One career line per driver: seasons, starts, wins, podiums, points, best finish, teams."""
     s = Sources(spark, source_dir)
     return driver_career_summary(s.facts("results"), s.dimension("races"), s.dimension("drivers"))
 
@@ -259,6 +271,7 @@ def race_lap_time_stats(laps: DataFrame) -> DataFrame:
 
 
 def race_lap_time_stats_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per race: timed laps, mean, exact median, fastest and slowest lap."""
     return race_lap_time_stats(Sources(spark, source_dir).facts("lap_times"))
 
 
@@ -273,6 +286,7 @@ def finish_status_trends(results: DataFrame, races: DataFrame) -> DataFrame:
 
 
 def finish_status_trends_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per season, shares of cars on the lead lap, laps down and not classified."""
     s = Sources(spark, source_dir)
     return finish_status_trends(s.facts("results"), s.dimension("races"))
 
@@ -290,6 +304,7 @@ def constructor_points_share(results: DataFrame, races: DataFrame, constructors:
 
 
 def constructor_points_share_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each team's share of its season's points, with its rank by points."""
     s = Sources(spark, source_dir)
     return constructor_points_share(s.facts("results"), s.dimension("races"), s.dimension("constructors"))
 
@@ -436,6 +451,7 @@ def driver_lap_consistency(laps: DataFrame, pit_stops: DataFrame) -> DataFrame:
 
 
 def driver_lap_consistency_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Spread of each driver's clean-lap times in each race."""
     s = Sources(spark, source_dir)
     return driver_lap_consistency(s.facts("lap_times"), s.facts("pit_stops"))
 
@@ -451,6 +467,7 @@ def grid_to_finish_by_era(results: DataFrame, races: DataFrame) -> DataFrame:
 
 
 def grid_to_finish_by_era_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per decade and grid slot: entries, finishing order, places gained and finish rate."""
     s = Sources(spark, source_dir)
     return grid_to_finish_by_era(s.facts("results"), s.dimension("races"))
 
@@ -467,6 +484,7 @@ def constructor_reliability(results: DataFrame, races: DataFrame, constructors:
 
 
 def constructor_reliability_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per season and team: entries, cars not classified and the classified share."""
     s = Sources(spark, source_dir)
     return constructor_reliability(s.facts("results"), s.dimension("races"), s.dimension("constructors"))
 
@@ -481,6 +499,7 @@ def pit_stop_time_by_circuit(pit_stops: DataFrame, races: DataFrame) -> DataFram
 
 
 def pit_stop_time_by_circuit_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per circuit and season: timed pit stops, their exact median and fastest duration."""
     s = Sources(spark, source_dir)
     return pit_stop_time_by_circuit(s.facts("pit_stops"), s.dimension("races"))
 
