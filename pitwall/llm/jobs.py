@@ -7,7 +7,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.llm import byte_bpe, secret_scan, simhash
+from pitwall.llm import (
+    byte_bpe,
+    embedding_dedup,
+    language_id,
+    metric_tree,
+    mixing,
+    resharding,
+    secret_scan,
+    simhash,
+    token_counts,
+    warc,
+)
+from pitwall.session import materialize, new_work_dir
 
 TOKENIZER_DIR = os.environ.get("TOKENIZER_DIR", "")
 
@@ -45,3 +57,66 @@ def simhash_near_duplicates_job(spark: SparkSession, source_dir: str) -> DataFra
     """Near-duplicate groups of documents: 4-word shingles, at most 4 differing bits."""
     groups = simhash.simhash_groups(spark, read_table(spark, source_dir, "documents"), shingle_words=4, radius=4)
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
+def language_id_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Predict every document's language with a model that has not seen the held-out quarter."""
+    docs = read_table(spark, source_dir, "documents")
+    pieces = language_pieces()
+    model = language_id.learn_languages(docs.where(~language_id.held_out("doc_id")), pieces)
+    predicted = language_id.with_language(docs, model, pieces, keep=["doc_id"])
+    return predicted.select("doc_id", language_id.held_out("doc_id").alias("held_out"), "lang_pred", "score")
+
+
+def language_pieces(folder: str | None = None) -> list[str]:
+    """The letter pieces of the public multilingual vocabulary."""
+    from sentencepiece import SentencePieceProcessor
+
+    vocabulary = SentencePieceProcessor(model_proto=tokenizer_file("piece_bpe_32k.model", folder))
+    return language_id.letter_pieces(vocabulary.id_to_piece(i) for i in range(vocabulary.get_piece_size()))
+
+
+def token_counts_job(spark: SparkSession, source_dir: str, cache: str | None = None) -> DataFrame:
+    """Bytes and tokens of every document, and whether it is over a context of 2,048 tokens."""
+    counts = token_counts.count_tokens(spark, read_table(spark, source_dir, "documents"), tokenizer_file("word_bpe_49k.json"),
+                                       cache or new_work_dir(spark, "token-count-cache"))
+    return counts.withColumn("over_limit", F.col("n_tokens") > 2048)
+
+
+def web_archive_job(spark: SparkSession, source_dir: str, path: str | None = None) -> DataFrame:
+    """Write all pages to web archives, read those back, and report each page's record."""
+    path = path or new_work_dir(spark, "web-archive")
+    warc.write_archive(read_table(spark, source_dir, "pages"), path, date="2024-01-01T00:00:00Z")
+    number = lambda c: F.regexp_extract(c, r"^<urn:page:(-?\d+)>$", 1).try_cast("long")
+    records = materialize(warc.read_archive(spark, path, payloads=False), spark, "archive-records")
+    return warc.resolved(records).select(
+        number("record_id").alias("page_id"), F.col("full_bytes").alias("payload_bytes"), F.col("full_digest").alias("payload_digest"),
+        "record_type", number("refers_to").alias("refers_to"))
+
+
+def mix_sources_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A fifth of what four passes could give: English twice the weight of each other language, sources even."""
+    return mixing.mix_sources(spark, read_table(spark, source_dir, "documents"), share=0.2, weights={"lang": {"en": 2.0}, "domain": {"prose": 4.0}})
+
+
+def reshard_job(spark: SparkSession, source_dir: str, path: str | None = None) -> DataFrame:
+    """Move the corpus from one shard a source to 40 shards of near equal bytes."""
+    docs = read_table(spark, source_dir, "documents")
+    stored = resharding.reshard(spark, docs, F.col("source"), 40, path or new_work_dir(spark, "shards"))
+    text = F.coalesce("text", F.lit(""))
+    rows = materialize(stored.select("doc_id", (F.octet_length(text) + resharding.ROW_BYTES).cast("long").alias("size"),
+                                     F.crc32(text).alias("text_crc32"), "shard"), spark, "stored-shards")
+    return resharding.with_slots(rows).select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+                                              F.lit(None).cast("int").alias("grown_shard"))
+
+
+def embedding_near_duplicates_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Near-duplicate groups of embeddings with equal labels, at a cosine of 0.98 or more."""
+    groups = embedding_dedup.embedding_groups(spark, read_table(spark, source_dir, "embeddings"), threshold=0.98)
+    return groups.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def top_inner_products_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The five highest inner products of every fiftieth vector with all others, in whole numbers."""
+    vectors = read_table(spark, source_dir, "embeddings").select("vec_id", metric_tree.whole_numbers("embedding").alias("vector"))
+    return metric_tree.top_inner_products(spark, vectors, vectors.where("vec_id % 50 = 0"), k=5)

@@ -32,7 +32,7 @@ EXAMPLE_OWNERS = 3
 #: Bits of entropy a character that a real credential has at least.
 RANDOM_BITS = 2.5
 
-SPANS = ArrayType(StructType().add("start", "int").add("kind_order", "int").add("kind", "string").add("end", "int")
+SPANS = ArrayType(StructType().add("start", "integer").add("kind_order", "integer").add("kind", "string").add("end", "integer")
                   .add("digest", "string").add("random_looking", "boolean"))
 
 
