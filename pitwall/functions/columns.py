@@ -49,12 +49,13 @@ def full_name(name: Column | str) -> Column:
     return F.concat(col.getField("forename"), F.lit(" "), col.getField("surname"))
 
 
-_LAP_TEXT = r"^(\d+):(\d{2})\.(\d{3})$"
-_SECONDS_TEXT = r"^(\d+)\.(\d{3})$"
+_LAP_TEXT = r"^(\d+):(\d{2})\.(\d{3})\z"
+_SECONDS_TEXT = r"^(\d+)\.(\d{3})\z"
 
 
 def _int_group(col: Column, pattern: str, group: int) -> Column:
-    return F.regexp_extract(col, pattern, group).cast("int")
+    """A group of digits as a number; NULL where it has more digits than any time."""
+    return F.regexp_extract(col, pattern, group).try_cast("int").cast("bigint")
 
 
 def lap_text_ms(text: Column | str) -> Column:
@@ -62,7 +63,7 @@ def lap_text_ms(text: Column | str) -> Column:
     col = F.col(text) if isinstance(text, str) else text
     ms = (_int_group(col, _LAP_TEXT, 1) * 60000 + _int_group(col, _LAP_TEXT, 2) * 1000
           + _int_group(col, _LAP_TEXT, 3))
-    return F.when(col.rlike(_LAP_TEXT), ms).cast("int")
+    return F.when(col.rlike(_LAP_TEXT), ms).try_cast("int")
 
 
 def pit_duration_ms(text: Column | str) -> Column:

@@ -20,8 +20,7 @@ from pyspark.sql import functions as F
 from pitwall.session import materialize
 
 
-def connected_components(members: DataFrame, memberships: DataFrame, member: str, groups: list,
-                         checkpoint_every: int = 1, max_rounds: int = 10_000) -> DataFrame:
+def connected_components(members: DataFrame, memberships: DataFrame, member: str, groups: list) -> DataFrame:
     """``member, component``: the smallest member id reachable through shared groups.
 
     ``members`` lists every member (one column ``member``); ``memberships``
@@ -33,7 +32,7 @@ def connected_components(members: DataFrame, memberships: DataFrame, member: str
     edges = materialize(memberships.select(member, *groups).distinct(), spark, "components-edges")
     labels = materialize(members.select(member).distinct().withColumn("label", F.col(member)), spark,
                          "components-labels")
-    for round_number in range(1, max_rounds + 1):
+    while True:
         group_label = (edges.join(labels, member)
                        .groupBy(*groups).agg(F.min("label").alias("group_label")))
         offered = (edges.join(group_label, groups)
@@ -43,11 +42,9 @@ def connected_components(members: DataFrame, memberships: DataFrame, member: str
         parent = stepped.select(F.col(member).alias("label"), F.col("label").alias("parent_label"))
         jumped = (stepped.join(parent, "label", "left")
                   .select(member, F.least("label", F.coalesce("parent_label", "label")).alias("label")))
-        if round_number % checkpoint_every == 0:
-            jumped = materialize(jumped, spark, "components-labels")
+        jumped = materialize(jumped, spark, "components-labels")
         changed = (jumped.join(labels.withColumnRenamed("label", "previous"), member)
                    .filter(F.col("label") != F.col("previous")).limit(1).count())
         labels = jumped
         if changed == 0:
-            break
-    return labels.withColumnRenamed("label", "component")
+            return labels.withColumnRenamed("label", "component")

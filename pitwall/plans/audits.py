@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pitwall.operators.changes import replace_table
 from pitwall.operators.dedupe import all_not_null, any_null
 from pitwall.plans.ingest import current_facts, dedupe_delivery, latest_dimension
 from pitwall.plans.sql_common import current_facts_cte, latest_snapshot_cte, with_ctes
@@ -29,7 +30,17 @@ def load_audit_counts(facts: dict) -> DataFrame:
 
 def load_audit_counts_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Current rows per race in each fact table, by feed then highest race id first."""
-    return load_audit_counts({name: current_facts(name, read_feed(spark, source_dir, name)) for name in FACT_FEEDS})
+    return load_audit_counts({name: current_keys(name, read_feed(spark, source_dir, name)) for name in FACT_FEEDS})
+
+
+def current_keys(name: str, delivered: DataFrame) -> DataFrame:
+    """The merge keys of a fact table after loading every delivery, read from the key columns alone."""
+    feed = FEEDS[name]
+    rows = delivered.filter(all_not_null(feed.id_columns))
+    if name == "results":  # of a driver's rows for one race in one delivery, the lowest result id is kept
+        rows = rows.groupBy("file_date", "raceId", "driverId").agg(F.min("resultId").alias("resultId"))
+    renamed = {new: old for old, new in feed.renames.items()}
+    return rows.select([F.col(renamed.get(k, k)).alias(k) for k in feed.merge_keys]).distinct()
 
 
 LOAD_AUDIT_COUNTS_SQL = with_ctes(*[current_facts_cte(n) for n in FACT_FEEDS]) + " UNION ALL ".join(
@@ -105,7 +116,7 @@ def validate_delivery(spark: SparkSession, source_dir: str, warehouse: str, file
     for name, flagged in delivery_issues(spark, source_dir, file_date).items():
         path = f"{warehouse.rstrip('/')}/validation/{file_date}/{name}"
         tagged = flagged.withColumn("feed", F.lit(name))
-        tagged.write.mode("overwrite").partitionBy("issue").parquet(path)
+        replace_table(tagged, path, "issue")
         c = (spark.read.schema(tagged.schema).parquet(path).groupBy("feed", "issue")
              .agg(F.sum("extra_rows").alias("row_count")).filter(F.col("row_count") > 0))
         counts = c if counts is None else counts.unionByName(c)
@@ -254,15 +265,15 @@ LATE_ARRIVALS_SQL = _late_sql()
 
 _CORRECTION_COMPARED = ["driver_id", "constructor_id", "number", "grid", "position", "position_text",
                         "position_order", "points", "laps", "time", "milliseconds", "fastest_lap", "rank",
-                        "fastest_lap_time", "fastest_lap_speed"]
+                        "fastest_lap_time", "fastest_lap_speed", "status_id"]
 
 
 def result_corrections(delivered: DataFrame) -> DataFrame:
     """Results a later delivery changed: consecutive deliveries of a key whose values differ."""
     feed = FEEDS["results"]
     accepted = delivered.filter(all_not_null(feed.id_columns) & F.col("resultId").isNotNull())
-    renamed = accepted.select([F.col(c).alias(feed.renames.get(c, c)) for c in accepted.columns
-                               if c not in feed.dropped])
+    renamed = accepted.select(*[F.col(c).alias(feed.renames.get(c, c)) for c in accepted.columns
+                                if c not in feed.dropped], F.col("statusId").alias("status_id"))
     per_delivery = dedupe_delivery("results", renamed)
     w = Window.partitionBy("result_id", "race_id").orderBy("file_date")
     prev = {c: F.lag(c).over(w) for c in [*_CORRECTION_COMPARED, "file_date"]}
@@ -285,7 +296,7 @@ def _corrections_sql() -> str:
     from pitwall.plans.sql_common import _order_list
 
     order = _order_list("results", processed=True)
-    raw = {v: k for k, v in FEEDS["results"].renames.items()}
+    raw = {v: k for k, v in FEEDS["results"].renames.items()} | {"status_id": "statusId"}
     cols = [raw.get(c, c) for c in _CORRECTION_COMPARED]
     diff = " OR ".join(f"{c} IS DISTINCT FROM old_{c}" for c in cols)
     lags = ", ".join(f"lag({c}) OVER w AS old_{c}" for c in [*cols, "file_date"])

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitwall.functions.columns import month_name
@@ -128,7 +128,12 @@ def youngest_drivers_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def age_rank_by_nationality(drivers: DataFrame) -> DataFrame:
     """Rank by age within nationality, oldest first; unknown birth dates rank first."""
-    ranked = competition_rank(drivers, "age_rank", ["nationality"], [F.col("dob").asc_nulls_first()])
+    # Ranks come from counts by birth date, so drivers of one nationality need not be sorted in one task.
+    by_date = drivers.groupBy("nationality", "dob").agg(F.count("*").alias("born"))
+    older = Window.partitionBy("nationality").orderBy(F.col("dob").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = by_date.select(F.col("nationality").alias("n"), F.col("dob").alias("d"),
+                           (F.coalesce(F.sum("born").over(older), F.lit(0)) + 1).cast("int").alias("age_rank"))
+    ranked = drivers.join(ranks, F.col("nationality").eqNullSafe(F.col("n")) & F.col("dob").eqNullSafe(F.col("d")))
     return ranked.select("driver_id", "nationality", "name", "dob", "age_rank").orderBy(
         F.col("nationality").asc_nulls_first(), F.col("dob").asc_nulls_first())
 

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.functions.columns import full_name, lineage, race_start_timestamp
+from pitwall.operators.changes import replace_table, upsert
 from pitwall.operators.dedupe import all_not_null, any_null, keep_first
 from pitwall.sources.feeds import FEEDS, RACE_BUCKET_WIDTH
 from pitwall.sources.tables import latest_snapshot, row_order, up_to
@@ -161,8 +162,7 @@ def load_snapshot_delivery(spark, name: str, delivered: DataFrame, warehouse: st
     rows = delivered.filter(F.col("file_date") == F.lit(file_date))
     if not known_non_empty and rows.isEmpty():
         raise NoDeliveryRows(f"delivery {file_date} holds no {name} rows")
-    process_snapshot(name, rows, data_source, clock).write.mode("overwrite").parquet(
-        processed_path(warehouse, name))
+    replace_table(process_snapshot(name, rows, data_source, clock), processed_path(warehouse, name))
 
 
 def quarantine(name: str, rejected: DataFrame, warehouse: str) -> None:
@@ -182,8 +182,6 @@ def load_fact_delivery(spark, name: str, delivered: DataFrame, warehouse: str, f
     Rows with NULL key parts go to quarantine; the rest are deduped within the
     delivery and merged on the feed's keys into race-id range folders.
     """
-    from pitwall.operators.changes import upsert
-
     rows = delivered.filter(F.col("file_date") == F.lit(file_date))
     quarantine(name, rejected_facts(name, rows), warehouse)
     source = delivery_facts(name, rows, file_date, data_source, clock).withColumn("race_bucket", race_bucket())
@@ -200,4 +198,4 @@ def store_current_facts(spark, name: str, delivered: DataFrame, warehouse: str,
     rows = delivered if before is None else delivered.filter(F.col("file_date") < F.lit(before))
     quarantine(name, rejected_facts(name, rows), warehouse)
     state = current_facts(name, rows, None, data_source, clock).withColumn("race_bucket", race_bucket())
-    state.write.mode("overwrite").partitionBy("race_bucket").parquet(processed_path(warehouse, name))
+    replace_table(state, processed_path(warehouse, name), "race_bucket")

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitwall.functions.columns import clock_column
+from pitwall.operators.changes import replace_table
 from pitwall.operators.dedupe import all_not_null, keep_first
 from pitwall.operators.ranking import competition_rank
 from pitwall.plans.ingest import current_results, dedupe_delivery, latest_dimension, process_snapshot, race_bucket
@@ -112,11 +113,9 @@ def store_managed(df: DataFrame, database: str, name: str) -> str:
     return table
 
 
-def calculated_race_results_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Era-neutral scores, overwriting a managed calculated_race_results table on every run."""
-    warehouse = new_work_dir(spark, "presentation-db")
-    database = f"pitwall_presentation_{warehouse.rsplit('-', 1)[-1]}"
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{warehouse}'")
+def calculated_race_results_job(spark: SparkSession, source_dir: str, database: str = "pitwall_presentation") -> DataFrame:
+    """Era-neutral scores, overwriting the managed table ``database``.calculated_race_results on every run."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{new_work_dir(spark, 'presentation-db')}'")
     return spark.table(store_managed(scored_finishes_job(spark, source_dir), database, "calculated_race_results"))
 
 
@@ -152,9 +151,9 @@ def presentation_path(warehouse: str, name: str) -> str:
 
 
 def store_race_results(race_results_df: DataFrame, warehouse: str) -> None:
-    """Overwrite the stored race_results table, in race-id range folders."""
-    (race_results_df.withColumn("race_bucket", race_bucket()).write.mode("overwrite")
-     .partitionBy("race_bucket").parquet(presentation_path(warehouse, "race_results")))
+    """Replace the whole stored race_results table, in race-id range folders."""
+    replace_table(race_results_df.withColumn("race_bucket", race_bucket()),
+                  presentation_path(warehouse, "race_results"), "race_bucket")
 
 
 def read_race_results(spark: SparkSession, warehouse: str) -> DataFrame:
@@ -284,7 +283,12 @@ def race_results_incremental_job(spark: SparkSession, source_dir: str, file_date
     return read_race_results(spark, warehouse)
 
 
-def store_standings(standings: DataFrame, warehouse: str, name: str) -> None:
+def replace_standings(standings: DataFrame, warehouse: str, name: str) -> None:
+    """Replace the whole stored standings table; seasons that ``standings`` lacks go."""
+    replace_table(standings, presentation_path(warehouse, name), "race_year")
+
+
+def store_seasons(standings: DataFrame, warehouse: str, name: str) -> None:
     """Write standings by season; only the seasons present in ``standings`` are replaced."""
     (standings.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("race_year").parquet(presentation_path(warehouse, name)))
@@ -301,14 +305,14 @@ CONSTRUCTOR_STANDINGS_COLUMNS = ["race_year", "team", "total_points", "wins", "r
 def stored_driver_standings_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Driver standings from the full race results, stored by season and read back."""
     warehouse = new_work_dir(spark, "driver-standings")
-    store_standings(driver_standings(race_results_job(spark, source_dir)), warehouse, "driver_standings")
+    replace_standings(driver_standings(race_results_job(spark, source_dir)), warehouse, "driver_standings")
     return read_standings(spark, warehouse, "driver_standings", DRIVER_STANDINGS_COLUMNS)
 
 
 def stored_constructor_standings_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Team standings from the full race results, stored by season and read back."""
     warehouse = new_work_dir(spark, "constructor-standings")
-    store_standings(constructor_standings(race_results_job(spark, source_dir)), warehouse, "constructor_standings")
+    replace_standings(constructor_standings(race_results_job(spark, source_dir)), warehouse, "constructor_standings")
     return read_standings(spark, warehouse, "constructor_standings", CONSTRUCTOR_STANDINGS_COLUMNS)
 
 
@@ -328,8 +332,8 @@ def refresh_affected_seasons(spark: SparkSession, source_dir: str, warehouse: st
                .select("race_year").distinct().collect()]
     if touched:
         seasons = base.filter(F.col("race_year").isin(touched))
-        store_standings(driver_standings(seasons), warehouse, "driver_standings")
-        store_standings(constructor_standings(seasons), warehouse, "constructor_standings")
+        store_seasons(driver_standings(seasons), warehouse, "driver_standings")
+        store_seasons(constructor_standings(seasons), warehouse, "constructor_standings")
     return touched
 
 
@@ -344,8 +348,8 @@ def refresh_affected_seasons_job(spark: SparkSession, source_dir: str, file_date
     warehouse = new_work_dir(spark, "refresh-seasons")
     store_race_results_before(spark, source_dir, warehouse, file_date, clock)
     base = read_race_results(spark, warehouse)
-    store_standings(driver_standings(base), warehouse, "driver_standings")
-    store_standings(constructor_standings(base), warehouse, "constructor_standings")
+    store_seasons(driver_standings(base), warehouse, "driver_standings")
+    store_seasons(constructor_standings(base), warehouse, "constructor_standings")
     touched = refresh_affected_seasons(spark, source_dir, warehouse, file_date, clock)
     return read_standings(spark, warehouse, "driver_standings", DRIVER_STANDINGS_COLUMNS).filter(
         F.col("race_year").isin(touched))

@@ -45,8 +45,8 @@ def test_refresh_rewrites_only_touched_seasons(spark, request, folder):
     warehouse = new_work_dir(spark, "t")
     marts.store_race_results_before(spark, source, warehouse, day)
     base = marts.read_race_results(spark, warehouse)
-    marts.store_standings(marts.driver_standings(base), warehouse, "driver_standings")
-    marts.store_standings(marts.constructor_standings(base), warehouse, "constructor_standings")
+    marts.store_seasons(marts.driver_standings(base), warehouse, "driver_standings")
+    marts.store_seasons(marts.constructor_standings(base), warehouse, "constructor_standings")
     before = _files(marts.presentation_path(warehouse, "driver_standings"))
     touched = marts.refresh_affected_seasons(spark, source, warehouse, day)
     after = _files(marts.presentation_path(warehouse, "driver_standings"))
