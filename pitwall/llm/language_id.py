@@ -109,7 +109,8 @@ def training_sample(docs: DataFrame, per_language: int, doc_id: str, text: str,
         .withColumn("place", F.row_number().over(first)).where(F.col("place") <= per_language).select("doc_id", "lang")
     )
     texts = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).where(F.col(text).isNotNull())
-    return texts.join(ids, "doc_id")
+    # At most per_language ids for each language.
+    return texts.join(F.broadcast(ids), "doc_id")
 
 
 def learn_languages(docs: DataFrame, pieces: list[str], per_language: int = 500, passes: int = 3,
