@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from itertools import islice
 
 import pyarrow as pa
@@ -41,6 +42,12 @@ class WordCounter:
         return [sum(map(self._known.__getitem__, own)) for own in words]
 
 
+@lru_cache(maxsize=1)
+def word_counter(tokenizer_json: bytes) -> WordCounter:
+    """The counter that all tasks of a worker process share: each new tokenizer would leave memory behind."""
+    return WordCounter(tokenizer_json)
+
+
 def content_digest(text: Column) -> Column:
     """SHA-256 of the text without blanks and line ends around it, which add no token; null counts as empty."""
     return F.sha2(F.trim(F.coalesce(text, F.lit("")), F.lit(" \n")), 256)
@@ -63,7 +70,7 @@ def count_tokens(spark: SparkSession, docs: DataFrame, tokenizer_json: bytes, ca
         misses = misses.join(stored.select("digest"), "digest", "left_anti")
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = WordCounter(tokenizer_json)
+        counter = word_counter(tokenizer_json)
         for batch in batches:
             for part, texts in text_slices(batch, "text"):
                 yield pa.RecordBatch.from_arrays(
