@@ -64,10 +64,13 @@ def count_tokens(spark: SparkSession, docs: DataFrame, tokenizer_json: bytes, ca
     keyed = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(F.octet_length(text), F.lit(0)).cast("long").alias("n_bytes"),
                         content_digest(F.col(text)).alias("digest"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     own = materialize(keyed.drop("text"), spark, "content-digests")
-    misses = keyed.select("digest", "text")
+    # Repeats are found among digests alone, so that no text is sorted; a hot content's copies spread by their ids.
+    misses = own.groupBy("digest").agg(F.min("doc_id").alias("first_id"))
     if table_exists(spark, cache):
         stored = spark.read.schema(CACHE_SCHEMA).parquet(cache).where(F.col("tokenizer") == version)
         misses = misses.join(stored.select("digest"), "digest", "left_anti")
+    misses = misses.withColumnRenamed("digest", "missing").hint("shuffle_hash")
+    texts = keyed.join(misses, (F.col("digest") == F.col("missing")) & F.col("doc_id").eqNullSafe(F.col("first_id")), "left_semi")
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counter = word_counter(tokenizer_json)
@@ -77,6 +80,7 @@ def count_tokens(spark: SparkSession, docs: DataFrame, tokenizer_json: bytes, ca
                     [pa.array([version] * len(texts)), part.column("digest"), pa.array(counter.count(texts), pa.int64())],
                     names=["tokenizer", "digest", "n_tokens"])
 
-    misses.dropDuplicates(["digest"]).select("digest", "text").mapInArrow(run, CACHE_SCHEMA).write.mode("append").parquet(cache)
+    counted = texts.select("digest", "text").mapInArrow(run, CACHE_SCHEMA)
+    counted.dropDuplicates(["digest"]).write.mode("append").parquet(cache)
     counts = spark.read.schema(CACHE_SCHEMA).parquet(cache).where(F.col("tokenizer") == version).groupBy("digest").agg(F.max("n_tokens").alias("n_tokens"))
     return own.join(counts, "digest").select("doc_id", "n_bytes", "n_tokens")
