@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pitwall.plans import raw_files as rf
 from pitwall.session import new_work_dir, table_exists
 from pitwall.sources.feeds import FEEDS
-from pitwall.sources.raw import delivery_folder, read_raw_feed, write_raw_feed
+from pitwall.sources.raw import delivery_folder, read_raw_feed, register_raw_tables, write_raw_feed
 from tests.oracle import assert_matches_sql
 
 
@@ -29,6 +29,16 @@ def test_roundtrip_keeps_awkward_text(spark):
     assert delivered.exceptAll(back).count() == 0 and back.exceptAll(delivered).count() == 0
 
 
+def test_external_tables_tell_empty_text_from_null(spark):
+    # Made-up rows for the test: one name is empty, one is missing.
+    rows = [(1, "a", "", "x", "Land", 1.5, 2.5, 3.0, None, "2024-01-07"), (2, "b", None, "x", "Land", 1.5, 2.5, None, None, "2024-01-07")]
+    root = new_work_dir(spark, "raw-test")
+    write_raw_feed(spark.createDataFrame(rows, FEEDS["circuits"].delivered_schema), "circuits", root)
+    register_raw_tables(spark, root, "2024-01-07", "pitwall_empty_text_test")
+    stored = spark.table("pitwall_empty_text_test.circuits").orderBy("circuitId").select("name", "alt").collect()
+    assert [tuple(r) for r in stored] == [("", 3.0), (None, None)]
+
+
 def test_json_array_files_split_large_deliveries(spark, small_dir):
     from pitwall.sources.tables import read_feed
 
