@@ -9,9 +9,10 @@ from pitwall.plans.ingest import (
     NoDeliveryRows,
     current_facts,
     load_snapshot_delivery,
+    processed_path,
     read_processed,
 )
-from pitwall.session import new_work_dir
+from pitwall.session import new_work_dir, table_exists
 from pitwall.sources.feeds import FACT_FEEDS, FEEDS
 from pitwall.sources.tables import read_feed
 
@@ -54,6 +55,35 @@ def test_snapshot_load_of_an_empty_delivery_fails_and_keeps_the_table(spark, sma
     assert read_processed(spark, warehouse, "circuits").count() == before
 
 
+def test_loading_raw_files_equals_loading_tables(spark, odd_dir):
+    from pitwall.plans.raw_files import export_raw
+
+    root, from_files, from_tables = (new_work_dir(spark, "t") for _ in range(3))
+    export_raw(spark, odd_dir, root, list(FEEDS))
+    for date in sorted({read_feed(spark, odd_dir, name).agg(F.min("file_date")).first()[0] for name in FEEDS}):
+        report = loading.ingest_batch(spark, root, from_files, date, raw_files=True)
+        assert _same(report, loading.ingest_batch(spark, odd_dir, from_tables, date))
+    for name in FEEDS:
+        stored = [read_processed(spark, w, name).drop("ingestion_date") for w in (from_files, from_tables)]
+        assert _same(*stored), name
+
+
+def test_a_failed_feed_does_not_stop_the_others(spark, small_dir, monkeypatch):
+    warehouse = new_work_dir(spark, "t")
+    load = loading.load_snapshot_delivery
+
+    def fails_for_circuits(spark, name, *args, **options):
+        if name == "circuits":
+            raise OSError("made up for the test")
+        load(spark, name, *args, **options)
+
+    monkeypatch.setattr(loading, "load_snapshot_delivery", fails_for_circuits)
+    with pytest.raises(loading.FeedsNotLoaded, match="circuits$"):
+        loading.ingest_batch(spark, small_dir, warehouse, "2024-01-07")
+    assert not table_exists(spark, processed_path(warehouse, "circuits"))
+    assert all(read_processed(spark, warehouse, name).count() for name in ["races", "constructors", "drivers"])
+
+
 def test_upsert_leaves_other_partitions_alone(spark):
     path = new_work_dir(spark, "t")
     # Made-up rows for the test: keys in two partitions; the update touches only partition 1.
