@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import heapq
-from itertools import count
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -12,11 +9,12 @@ from pyspark.sql import functions as F
 
 from pitwall.llm.vectors import finite, for_each_shard, in_shards
 
-PAGE_ROWS = 64
+PAGE_ROWS = 256
 SHARD_ROWS = 16_000
 QUERY_ROWS = 2_000
-#: Share by which a bound must be worse before it rules a row out, as distances are rounded.
+#: Share of the largest length by which a bound must be worse before it rules a row out, as distances are rounded.
 SLACK = 1e-9
+NONE = np.iinfo(np.int64).min
 
 
 class MetricTree:
@@ -30,65 +28,92 @@ class MetricTree:
         self.vectors = vectors
         lengths = (vectors * vectors).sum(axis=1)
         self.largest = int(lengths.max())
-        self.points = np.column_stack([vectors, np.sqrt((self.largest - lengths).astype(np.float64))]).astype(np.float64)
+        self._points = np.column_stack([vectors, np.sqrt((self.largest - lengths).astype(np.float64))]).astype(np.float64)
         self._random = np.random.default_rng(0)
         self.pages: list[dict] = []
-        self.root = self._page(np.arange(len(vectors)), self.points[0])
+        self.root = self._page(np.arange(len(vectors)), 0)
 
-    def _page(self, rows: np.ndarray, pivot: np.ndarray) -> int:
+    def _page(self, rows: np.ndarray, pivot: int) -> int:
         """Make the page for these rows below a routing point; return its number."""
-        to_pivot = np.linalg.norm(self.points[rows] - pivot, axis=1)
         if len(rows) <= PAGE_ROWS:
-            self.pages.append({"rows": rows, "to_parent": to_pivot})
+            self.pages.append({"rows": rows, "to_parent": self._distances(rows, pivot)})
             return len(self.pages) - 1
         pivots = self._random.choice(rows, min(PAGE_ROWS, -(-2 * len(rows) // PAGE_ROWS)), replace=False)
-        routes = self.points[pivots]
-        squares = (self.points[rows] ** 2).sum(axis=1)[:, None] - 2 * self.points[rows] @ routes.T + (routes ** 2).sum(axis=1)
-        nearest = squares.argmin(axis=1)
-        parts = [(p, rows[nearest == k]) for k, p in enumerate(pivots) if (nearest == k).any()]
-        if len(parts) == 1 or max(len(part) for _, part in parts) > 0.9 * len(rows):  # mostly equal points: cut by number
+        # All points have the same length, so the nearest routing point is that with the largest inner product.
+        nearest = (self._points[rows] @ self._points[pivots].T).argmax(axis=1)
+        parts = [(p, rows[nearest == i]) for i, p in enumerate(pivots) if (nearest == i).any()]
+        if max(len(part) for _, part in parts) > 0.9 * len(rows):  # mostly equal points: cut by number
             parts = [(part[0], part) for part in np.array_split(rows, len(pivots))]
-        page = {
-            "routes": self.points[[p for p, _ in parts]],
-            "radii": np.array([np.linalg.norm(self.points[part] - self.points[p], axis=1).max() for p, part in parts]),
-            "to_parent": np.linalg.norm(self.points[[p for p, _ in parts]] - pivot, axis=1),
-            "pages": [self._page(part, self.points[p]) for p, part in parts],
-        }
-        self.pages.append(page)
+        routes = np.array([p for p, _ in parts])
+        self.pages.append({
+            "rows": routes,
+            "to_parent": self._distances(routes, pivot),
+            "radii": np.array([self._distances(part, p).max() for p, part in parts]),
+            "pages": np.array([self._page(part, p) for p, part in parts]),
+        })
         return len(self.pages) - 1
 
-    def search(self, query: np.ndarray, ids: np.ndarray, own: int, k: int) -> list[tuple[int, int]]:
-        """The k best (score, id) of rows whose id is not ``own``: highest score first, then smallest id."""
-        point = np.append(query.astype(np.float64), 0.0)
-        base = int(query @ query) + self.largest
-        best: list[tuple[int, int]] = []  # a heap of (score, -id), the worst first
-        farthest = np.inf
-        number = count()
-        waiting = [(0.0, next(number), self.root, float(np.linalg.norm(point - self.points[0])))]
-        while waiting:
-            bound, _, page_number, to_pivot = heapq.heappop(waiting)
-            if bound > farthest:
-                break
-            page = self.pages[page_number]
-            apart = np.abs(to_pivot - page["to_parent"])  # no more than the distance, without computing it
-            if "rows" in page:
-                rows = page["rows"][apart <= farthest]
-                scores = self.vectors[rows] @ query
-                if len(best) == k:
-                    able = scores >= best[0][0]
-                    rows, scores = rows[able], scores[able]
-                for score, vec_id in zip(scores.tolist(), ids[rows].tolist()):
-                    if vec_id != own:
-                        (heapq.heappush if len(best) < k else heapq.heappushpop)(best, (score, -vec_id))
-                if len(best) == k:
-                    farthest = np.sqrt(max(0, base - 2 * best[0][0])) * (1 + SLACK) + SLACK
-                continue
-            open_ = np.flatnonzero(apart - page["radii"] <= farthest)
-            distances = np.linalg.norm(page["routes"][open_] - point, axis=1)
-            for i, distance in zip(open_.tolist(), distances.tolist()):
-                if (least := max(0.0, distance - page["radii"][i])) * (1 - SLACK) <= farthest:
-                    heapq.heappush(waiting, (least * (1 - SLACK), next(number), page["pages"][i], distance))
-        return [(score, -negative) for score, negative in sorted(best, reverse=True)]
+    def _distances(self, rows: np.ndarray, pivot: int) -> np.ndarray:
+        return np.linalg.norm(self._points[rows] - self._points[pivot], axis=1)
+
+    def search(self, queries: np.ndarray, own: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """Scores and ids of each query's k best rows whose id is not its ``own``: highest score, then smallest id.
+
+        Every query goes through the pages in its own best-first order; queries that open the same page in the same
+        round share one matrix product. Missing answers have the score ``NONE``.
+        """
+        squares = (queries * queries).sum(axis=1)
+        exact = np.float64 if max(self.largest, int(squares.max())) < 2**52 else np.int64
+        vectors, queries = self.vectors.astype(exact), queries.astype(exact)
+        base = (squares + self.largest).astype(np.float64)
+        slack = SLACK * np.sqrt(base)
+        scores, found = np.full((len(queries), k), NONE), np.full((len(queries), k), NONE)
+        farthest = np.full(len(queries), np.inf)
+        waiting = np.full((len(queries), len(self.pages)), np.inf)  # least distance to any row of a page not yet opened
+        to_pivot = np.zeros_like(waiting)
+        waiting[:, self.root], to_pivot[:, self.root] = 0, np.sqrt(np.maximum(base - 2 * (queries @ vectors[0]), 0))
+        active = np.arange(len(queries))
+        while len(active):
+            numbers = waiting[active].argmin(axis=1)
+            least = waiting[active, numbers]
+            going = (least <= farthest[active]) & (least < np.inf)
+            active, numbers = active[going], numbers[going]
+            waiting[active, numbers] = np.inf
+            order = np.argsort(numbers, kind="stable")
+            cuts = np.flatnonzero(np.diff(numbers[order])) + 1
+            for group in np.split(order, cuts) if len(order) else []:
+                who, number = active[group], numbers[group[0]]
+                page, reach = self.pages[number], farthest[who]
+                # The distance to the parent rules rows out before theirs is computed.
+                apart = np.abs(to_pivot[who, number][:, None] - page["to_parent"])
+                needed = np.flatnonzero((apart - page.get("radii", 0.0) <= reach[:, None]).any(axis=0))
+                rows = page["rows"][needed]
+                products = queries[who] @ vectors[rows].T
+                if "pages" in page:
+                    distances = np.sqrt(np.maximum(base[who][:, None] - 2 * products, 0))
+                    below = np.ix_(who, page["pages"][needed])
+                    to_pivot[below], waiting[below] = distances, np.maximum(distances - page["radii"][needed], 0)
+                    continue
+                able = (products >= scores[who, -1][:, None]) & (own[who][:, None] != ids[rows])
+                better = np.flatnonzero(able.any(axis=1))
+                if len(better):
+                    at, column = np.nonzero(able[better])
+                    who = who[better]
+                    scores[who], found[who] = best_of_each(
+                        np.concatenate([np.repeat(np.arange(len(who)), k), at]),
+                        np.concatenate([scores[who].ravel(), products[better][at, column].astype(np.int64)]),
+                        np.concatenate([found[who].ravel(), ids[rows[column]]]), k)
+                    full = who[scores[who, -1] != NONE]
+                    farthest[full] = np.sqrt(np.maximum(base[full] - 2.0 * scores[full, -1], 0)) + slack[full]
+        return scores, found
+
+
+def best_of_each(group: np.ndarray, scores: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The k best scores and their ids of each group, numbered from 0, each of at least k entries."""
+    order = np.lexsort((ids, ~scores, group))
+    starts = np.searchsorted(group[order], np.arange(group.max() + 1))
+    best = order[starts[:, None] + np.arange(k)]
+    return scores[best], ids[best]
 
 
 def top_inner_products(spark: SparkSession, vectors: DataFrame, queries: DataFrame, k: int = 5, shard_rows: int = SHARD_ROWS) -> DataFrame:
@@ -96,9 +121,10 @@ def top_inner_products(spark: SparkSession, vectors: DataFrame, queries: DataFra
 
     Both tables have ``vec_id`` and ``vector``, an array of integers. Ties go to the smaller id; a vector is no answer to
     the query with its own id. Null ids and vectors take no part, and only vectors of equal length are compared.
-    Fewer than k answers are given where there are fewer vectors. Components below 2**24 keep all sums exact.
+    Fewer than k answers are given where there are fewer vectors. Vectors with null components take no part either.
+    Components below 2**24 keep all sums exact.
     """
-    sized = lambda rows: rows.where("vec_id is not null and vector is not null").select("vec_id", "vector", F.size("vector").alias("size"))
+    sized = lambda rows: rows.where("vec_id is not null and forall(vector, x -> x is not null)").select("vec_id", "vector", F.size("vector").alias("size"))
     stored = in_shards(sized(vectors), ["size"], "vec_id", shard_rows)
     shards = stored.groupBy("size").agg(F.max("shards").alias("shards"))
     asked = in_shards(sized(queries), ["size"], "vec_id", QUERY_ROWS).withColumnsRenamed(
@@ -108,12 +134,13 @@ def top_inner_products(spark: SparkSession, vectors: DataFrame, queries: DataFra
     asked = for_each_shard(asked.join(shards, "size"), "shard")
 
     def search(rows: pd.DataFrame, block: pd.DataFrame) -> pd.DataFrame:
-        out: list[tuple[int, int, int]] = []
-        if len(rows) and len(block):
-            ids, tree = rows["vec_id"].to_numpy(), MetricTree(np.array(rows["vector"].tolist(), np.int64).reshape(len(rows), -1))
-            for own, query in zip(block["query_id"].tolist(), block["query"]):
-                out += [(own, vec_id, score) for score, vec_id in tree.search(np.asarray(query, np.int64), ids, own, k)]
-        return pd.DataFrame(out, columns=["query_id", "vec_id", "score"], dtype="int64")
+        if not len(rows) or not len(block):
+            return pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype="int64")
+        tree = MetricTree(np.stack(rows["vector"].to_numpy()).astype(np.int64))
+        own = block["query_id"].to_numpy()
+        scores, found = tree.search(np.stack(block["query"].to_numpy()).astype(np.int64), own, rows["vec_id"].to_numpy(), k)
+        given = scores != NONE
+        return pd.DataFrame({"query_id": np.repeat(own, given.sum(axis=1)), "vec_id": found[given], "score": scores[given]})
 
     keys = ["size", "shard", "block"]
     found = stored.groupBy(*keys).cogroup(asked.groupBy(*keys)).applyInPandas(search, "query_id long, vec_id long, score long")
