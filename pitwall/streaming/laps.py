@@ -17,6 +17,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pitwall.operators.changes import read_stored, upsert, upsert_latest
 from pitwall.plans.ingest import current_facts, race_bucket
+from pitwall.session import materialize
+from pitwall.streaming.deliveries import for_each_delivery
 
 LAP_KEYS = ["race_id", "driver_id", "lap"]
 LAP_VALUES = ["position", "time", "milliseconds"]
@@ -40,8 +42,8 @@ def positions_path(warehouse: str) -> str:
 
 def apply_laps_batch(spark: SparkSession, batch: DataFrame, warehouse: str) -> None:
     """Merge one micro-batch of lap deliveries and refresh the touched positions."""
-    laps = (current_facts("lap_times", batch).select(*LAP_KEYS, *LAP_VALUES, "file_date")
-            .withColumn("race_bucket", race_bucket()))
+    laps = materialize(current_facts("lap_times", batch).select(*LAP_KEYS, *LAP_VALUES, "file_date")
+                       .withColumn("race_bucket", race_bucket()), spark, "live-laps")
     upsert_latest(spark, laps, laps_path(warehouse), LAP_KEYS, "race_bucket", "file_date", LAP_VALUES)
     touched = laps.select("race_id", "driver_id", "race_bucket").distinct()
     # One value per touched race-id range: bounded by the number of ranges.
@@ -54,15 +56,14 @@ def apply_laps_batch(spark: SparkSession, batch: DataFrame, warehouse: str) -> N
            ["race_id", "driver_id"], "race_bucket")
 
 
-def start_lap_positions(spark: SparkSession, laps: DataFrame, warehouse: str, checkpoint: str,
+def start_lap_positions(spark: SparkSession, landing: str, warehouse: str, checkpoint: str,
                         available_now: bool = True) -> StreamingQuery:
-    """Keep the live positions table current from a stream of lap deliveries."""
-    def each_batch(batch: DataFrame, batch_id: int) -> None:
-        apply_laps_batch(spark, batch, warehouse)
+    """Keep the live positions table current from the lap deliveries that finish in ``landing``.
 
-    writer = laps.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    All deliveries that wait are merged together: a late lap needs no state between them.
+    """
+    return for_each_delivery(spark, landing, "lap_times", lambda rows: apply_laps_batch(spark, rows, warehouse),
+                             checkpoint, available_now, together=None)
 
 
 def read_lap_positions(spark: SparkSession, warehouse: str) -> DataFrame:

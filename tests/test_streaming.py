@@ -7,10 +7,7 @@ from pitwall.plans.racing_stats import Sources
 from pitwall.session import new_work_dir
 from pitwall.sources.tables import read_feed
 from pitwall.streaming import laps, results
-
-
-def _land(df, landing):
-    df.repartition("file_date").write.mode("append").partitionBy("file_date").parquet(landing)
+from pitwall.streaming.deliveries import announce, land
 
 
 def _same(a, b):
@@ -26,12 +23,10 @@ def test_results_stream_survives_a_restart(spark, request, folder):
     work = new_work_dir(spark, "stream-test")
     landing, warehouse, checkpoint = f"{work}/landing", f"{work}/warehouse", f"{work}/checkpoint"
     # First run sees the later half only, so deliveries arrive out of date order across runs.
-    _land(delivered.filter(F.col("file_date") >= cut), landing)
-    stream = results.delivery_stream(spark, landing, "results", files_per_trigger=3)
-    results.start_results_upsert(spark, stream, warehouse, checkpoint).awaitTermination()
-    _land(delivered.filter(F.col("file_date") < cut), landing)
-    stream = results.delivery_stream(spark, landing, "results", files_per_trigger=3)
-    results.start_results_upsert(spark, stream, warehouse, checkpoint).awaitTermination()
+    land(delivered.filter(F.col("file_date") >= cut), landing)
+    results.start_results_upsert(spark, landing, warehouse, checkpoint).awaitTermination()
+    land(delivered.filter(F.col("file_date") < cut), landing)
+    results.start_results_upsert(spark, landing, warehouse, checkpoint).awaitTermination()
     got = results.read_stream_results(spark, warehouse).drop("ingestion_date")
     assert _same(got, Sources(spark, source).facts("results").drop("ingestion_date"))
     assert spark.read.parquet(f"{warehouse}/quarantine/results").count() == delivered.filter(
@@ -46,12 +41,10 @@ def test_lap_positions_stream_matches_batch(spark, request, folder):
     cut = dates[len(dates) // 2]
     work = new_work_dir(spark, "stream-test")
     landing, warehouse, checkpoint = f"{work}/landing", f"{work}/warehouse", f"{work}/checkpoint"
-    _land(delivered.filter(F.col("file_date") < cut), landing)
-    laps.start_lap_positions(spark, results.delivery_stream(spark, landing, "lap_times"), warehouse,
-                             checkpoint).awaitTermination()
-    _land(delivered.filter(F.col("file_date") >= cut), landing)
-    laps.start_lap_positions(spark, results.delivery_stream(spark, landing, "lap_times"), warehouse,
-                             checkpoint).awaitTermination()
+    land(delivered.filter(F.col("file_date") < cut), landing)
+    laps.start_lap_positions(spark, landing, warehouse, checkpoint).awaitTermination()
+    land(delivered.filter(F.col("file_date") >= cut), landing)
+    laps.start_lap_positions(spark, landing, warehouse, checkpoint).awaitTermination()
     expected = laps.lap_positions_batch(Sources(spark, source).facts("lap_times"))
     assert _same(laps.read_lap_positions(spark, warehouse), expected)
 
@@ -60,8 +53,27 @@ def test_standings_stream_matches_batch(spark, odd_dir):
     s = Sources(spark, odd_dir)
     races = s.dimension("races").select("race_id", "race_year")
     work = new_work_dir(spark, "stream-test")
-    _land(read_feed(spark, odd_dir, "results"), f"{work}/landing")
-    stream = results.delivery_stream(spark, f"{work}/landing", "results", files_per_trigger=5)
-    results.start_driver_standings(spark, stream, races, f"{work}/warehouse", f"{work}/checkpoint").awaitTermination()
+    land(read_feed(spark, odd_dir, "results"), f"{work}/landing")
+    results.start_driver_standings(spark, f"{work}/landing", races, f"{work}/warehouse", f"{work}/checkpoint").awaitTermination()
     expected = results.season_standings(s.facts("results"), s.dimension("races"))
     assert _same(results.read_driver_standings(spark, f"{work}/warehouse"), expected)
+
+
+def test_a_delivery_is_applied_whole_and_only_once_finished(spark, small_dir):
+    delivered = read_feed(spark, small_dir, "results")
+    date = delivered.agg(F.min("file_date")).first()[0]
+    rows = delivered.filter(F.col("file_date") == date)
+    work = new_work_dir(spark, "stream-test")
+    # The delivery lands in many files, in two goes; repeated rows lie in different files.
+    first, second = rows.repartition(5), rows.unionByName(rows.limit(20)).repartition(7)
+    land(delivered.filter(F.col("file_date") > date), f"{work}/landing")
+    first.write.mode("append").partitionBy("file_date").parquet(f"{work}/landing/rows")
+    results.start_results_upsert(spark, f"{work}/landing", f"{work}/w", f"{work}/c").awaitTermination()
+    assert results.read_stream_results(spark, f"{work}/w").filter(F.col("file_date") == date).isEmpty()
+    second.write.mode("append").partitionBy("file_date").parquet(f"{work}/landing/rows")
+    announce(rows, f"{work}/landing")
+    query = results.start_results_upsert(spark, f"{work}/landing", f"{work}/w", f"{work}/c")
+    query.awaitTermination()
+    assert [p["numInputRows"] for p in query.recentProgress if p["numInputRows"]] == [1]
+    got = results.read_stream_results(spark, f"{work}/w").drop("ingestion_date")
+    assert _same(got, Sources(spark, small_dir).facts("results").drop("ingestion_date"))
