@@ -42,7 +42,7 @@ def jobs() -> dict:
 def main(argv: list | None = None) -> int:
     parser = argparse.ArgumentParser(prog="pitwall", description=__doc__.splitlines()[0])
     parser.add_argument("job", help="job name, or 'list'")
-    parser.add_argument("source_dir", nargs="?", help="folder of <feed>.parquet tables")
+    parser.add_argument("source_dir", nargs="?", help="folder of <feed>.parquet tables or, for analyses, a warehouse of processed tables")
     parser.add_argument("--output", help="write the result here as Parquet")
     parser.add_argument("--show", type=int, default=20, help="rows to print when not writing")
     parser.add_argument("--master", help="Spark master URL (default: the environment's)")

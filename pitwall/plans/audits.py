@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from pitwall.operators.changes import replace_table
 from pitwall.operators.dedupe import all_not_null, any_null
-from pitwall.plans.ingest import current_facts, dedupe_delivery, latest_dimension
+from pitwall.plans.ingest import current_table, dedupe_delivery, delivered_or_none
 from pitwall.plans.sql_common import current_facts_cte, latest_snapshot_cte, with_ctes
 from pitwall.session import new_work_dir
 from pitwall.sources.feeds import FACT_FEEDS, FEEDS
@@ -30,7 +30,11 @@ def load_audit_counts(facts: dict) -> DataFrame:
 
 def load_audit_counts_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Current rows per race in each fact table, by feed then highest race id first."""
-    return load_audit_counts({name: current_keys(name, read_feed(spark, source_dir, name)) for name in FACT_FEEDS})
+    facts = {}
+    for name in FACT_FEEDS:
+        delivered = delivered_or_none(spark, source_dir, name)
+        facts[name] = current_table(spark, source_dir, name) if delivered is None else current_keys(name, delivered)
+    return load_audit_counts(facts)
 
 
 def current_keys(name: str, delivered: DataFrame) -> DataFrame:
@@ -187,8 +191,8 @@ def orphan_references(facts: dict, dims: dict) -> DataFrame:
 
 def orphan_references_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Ids used by current fact rows (and circuits used by races) that no latest snapshot knows."""
-    facts = {name: current_facts(name, read_feed(spark, source_dir, name)) for name in FACT_FEEDS}
-    dims = {name: latest_dimension(name, read_feed(spark, source_dir, name))
+    facts = {name: current_table(spark, source_dir, name) for name in FACT_FEEDS}
+    dims = {name: current_table(spark, source_dir, name)
             for name in ("races", "drivers", "constructors", "circuits")}
     return orphan_references(facts, dims)
 

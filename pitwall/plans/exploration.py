@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from pitwall.functions.columns import month_name
 from pitwall.operators.ranking import competition_rank
-from pitwall.plans.ingest import latest_dimension
+from pitwall.plans.ingest import current_table
 from pitwall.plans.marts import RACE_RESULTS_COLUMNS, race_results_job, store_race_results
 from pitwall.plans.sql_common import (
     RACE_RESULTS_SQL_PREFIX,
@@ -22,13 +22,12 @@ from pitwall.plans.sql_common import (
     with_ctes,
 )
 from pitwall.session import new_work_dir
-from pitwall.sources.tables import read_feed
 
 DRIVER_COLUMNS = ["driver_id", "driver_ref", "number", "code", "name", "dob", "nationality"]
 
 
 def _drivers(spark: SparkSession, source_dir: str) -> DataFrame:
-    return latest_dimension("drivers", read_feed(spark, source_dir, "drivers"))
+    return current_table(spark, source_dir, "drivers")
 
 
 def races_with_circuits(races: DataFrame, circuits: DataFrame, season: int = 2019) -> DataFrame:
@@ -41,8 +40,8 @@ def races_with_circuits(races: DataFrame, circuits: DataFrame, season: int = 201
 
 def races_with_circuits_job(spark: SparkSession, source_dir: str, season: int = 2019) -> DataFrame:
     """The 2019 races with their circuit's name, location and country."""
-    return races_with_circuits(latest_dimension("races", read_feed(spark, source_dir, "races")),
-                               latest_dimension("circuits", read_feed(spark, source_dir, "circuits")), season)
+    return races_with_circuits(current_table(spark, source_dir, "races"),
+                               current_table(spark, source_dir, "circuits"), season)
 
 
 def driver_points_totals(race_results: DataFrame) -> DataFrame:
@@ -160,7 +159,7 @@ def early_rounds(races: DataFrame, seasons=(2019,), max_round: int = 5) -> DataF
 
 def early_rounds_of_season_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """The first five rounds of 2019 from the latest races snapshot."""
-    return early_rounds(latest_dimension("races", read_feed(spark, source_dir, "races")))
+    return early_rounds(current_table(spark, source_dir, "races"))
 
 
 def season_results_views(spark: SparkSession, source_dir: str, season: int = 2020,

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,7 +24,7 @@ from pitwall.functions.columns import full_name, lineage, race_start_timestamp
 from pitwall.operators.changes import replace_table, upsert
 from pitwall.operators.dedupe import all_not_null, any_null, keep_first
 from pitwall.sources.feeds import FEEDS, RACE_BUCKET_WIDTH
-from pitwall.sources.tables import latest_snapshot, row_order, up_to
+from pitwall.sources.tables import latest_snapshot, read_feed, row_order, up_to
 
 LINEAGE = ["ingestion_date", "data_source", "file_date"]
 
@@ -54,7 +55,7 @@ def process_snapshot(name: str, delivered: DataFrame, data_source: str = "",
     """Shape delivered snapshot rows into the processed table's columns (plus ``extra`` ones)."""
     stamps = lineage(data_source, clock)
     if name == "races":
-        df = delivered.withColumns({"race_timestamp": race_start_timestamp("date", "time"),
+        df = delivered.withColumns({"race_timestamp": race_start_timestamp("date", "time"), "race_date": F.col("date"),
                                     "ingestion_date": stamps["ingestion_date"]})
     elif name == "drivers":
         df = delivered.withColumns({"name": full_name("name"), **stamps})
@@ -151,6 +152,41 @@ def read_processed(spark, warehouse: str, name: str) -> DataFrame:
     return spark.read.parquet(processed_path(warehouse, name)).select(PROCESSED_COLUMNS[name])
 
 
+def delivered_or_none(spark, source: str, name: str) -> DataFrame | None:
+    """A feed's delivered rows, or None where ``source`` holds no such table because it is a warehouse."""
+    try:
+        return read_feed(spark, source, name)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
+def current_table(spark, source: str, name: str) -> DataFrame:
+    """A processed table as it stands after all deliveries, with one row per id in dimension tables.
+
+    ``source`` is a warehouse, whose stored table is read, or a folder of
+    delivered tables, from whose whole history the same rows are derived.
+    """
+    snapshot, delivered = FEEDS[name].snapshot, delivered_or_none(spark, source, name)
+    if delivered is not None:
+        return latest_dimension(name, delivered) if snapshot else current_facts(name, delivered)
+    stored = read_processed(spark, source, name)
+    return keep_first(stored, [stored.columns[0]], row_order(stored, tuple(LINEAGE))) if snapshot else stored
+
+
+def race_dates(spark, source: str) -> DataFrame:
+    """``race_id, race_year, race_date, circuit_id`` of the latest races, from a warehouse or delivered tables."""
+    delivered = delivered_or_none(spark, source, "races")
+    if delivered is not None:
+        return latest_snapshot(delivered, "raceId").select(
+            F.col("raceId").alias("race_id"), F.col("year").alias("race_year"),
+            F.col("date").alias("race_date"), F.col("circuitId").alias("circuit_id"))
+    stored = spark.read.parquet(processed_path(source, "races"))
+    return keep_first(stored, ["race_id"], row_order(stored, tuple(LINEAGE))).select(
+        "race_id", "race_year", "race_date", "circuit_id")
+
+
 def load_snapshot_delivery(spark, name: str, delivered: DataFrame, warehouse: str, file_date: str,
                            data_source: str = "", clock: dt.datetime | None = None,
                            known_non_empty: bool = False) -> None:
@@ -162,7 +198,9 @@ def load_snapshot_delivery(spark, name: str, delivered: DataFrame, warehouse: st
     rows = delivered.filter(F.col("file_date") == F.lit(file_date))
     if not known_non_empty and rows.isEmpty():
         raise NoDeliveryRows(f"delivery {file_date} holds no {name} rows")
-    replace_table(process_snapshot(name, rows, data_source, clock), processed_path(warehouse, name))
+    # A race's date is stored beside the declared columns, as its start time is NULL where the hour is unknown.
+    extra = ("race_date",) if name == "races" else ()
+    replace_table(process_snapshot(name, rows, data_source, clock, extra), processed_path(warehouse, name))
 
 
 def quarantine(name: str, rejected: DataFrame, warehouse: str) -> None:

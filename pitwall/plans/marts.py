@@ -21,7 +21,7 @@ from pitwall.functions.columns import clock_column
 from pitwall.operators.changes import replace_table
 from pitwall.operators.dedupe import all_not_null, keep_first
 from pitwall.operators.ranking import competition_rank
-from pitwall.plans.ingest import current_results, dedupe_delivery, latest_dimension, process_snapshot, race_bucket
+from pitwall.plans.ingest import current_table, dedupe_delivery, latest_dimension, process_snapshot, race_bucket
 from pitwall.plans.sql_common import RACE_RESULTS_SQL_PREFIX, SCORED_SQL_PREFIX
 from pitwall.session import new_work_dir
 from pitwall.sources.feeds import FEEDS
@@ -36,10 +36,13 @@ class Dimensions:
     """Latest processed snapshots of the four dimension feeds, optionally as of a delivery."""
 
     def __init__(self, spark: SparkSession, source_dir: str, as_of: str | None = None):
-        self.races = latest_dimension("races", read_feed(spark, source_dir, "races"), as_of)
-        self.circuits = latest_dimension("circuits", read_feed(spark, source_dir, "circuits"), as_of)
-        self.drivers = latest_dimension("drivers", read_feed(spark, source_dir, "drivers"), as_of)
-        self.constructors = latest_dimension("constructors", read_feed(spark, source_dir, "constructors"), as_of)
+        def read(name: str) -> DataFrame:
+            if as_of is None:
+                return current_table(spark, source_dir, name)
+            return latest_dimension(name, read_feed(spark, source_dir, name), as_of)
+
+        self.races, self.circuits = read("races"), read("circuits")
+        self.drivers, self.constructors = read("drivers"), read("constructors")
 
 
 def race_results(results: DataFrame, races: DataFrame, circuits: DataFrame, drivers: DataFrame,
@@ -63,7 +66,7 @@ def race_results(results: DataFrame, races: DataFrame, circuits: DataFrame, driv
 def race_results_job(spark: SparkSession, source_dir: str, clock: dt.datetime | None = None) -> DataFrame:
     """Race results over all current results and the latest dimension snapshots."""
     dims = Dimensions(spark, source_dir)
-    results = current_results(read_feed(spark, source_dir, "results"))
+    results = current_table(spark, source_dir, "results")
     return race_results(results, dims.races, dims.circuits, dims.drivers, dims.constructors, clock)
 
 
@@ -102,7 +105,7 @@ def calculated_race_results(results: DataFrame, races: DataFrame, drivers: DataF
 def scored_finishes_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Era-neutral scores of all current top-ten finishes, as a DataFrame (not stored)."""
     dims = Dimensions(spark, source_dir)
-    results = current_results(read_feed(spark, source_dir, "results"))
+    results = current_table(spark, source_dir, "results")
     return calculated_race_results(results, dims.races, dims.drivers, dims.constructors)
 
 

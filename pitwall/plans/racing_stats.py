@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pitwall.functions.columns import lap_text_ms, pit_duration_ms
 from pitwall.operators.dedupe import keep_first
 from pitwall.operators.ranking import competition_rank
-from pitwall.plans.ingest import current_facts, latest_dimension
+from pitwall.plans.ingest import current_table, race_dates
 from pitwall.plans.sql_common import (
     DRIVER_NAME_SQL,
     current_facts_cte,
@@ -24,26 +24,23 @@ from pitwall.plans.sql_common import (
     pit_duration_ms_sql,
     with_ctes,
 )
-from pitwall.sources.tables import latest_snapshot, read_feed
 
 
 class Sources:
-    """Current fact tables and latest dimension snapshots of one folder, built lazily."""
+    """Current fact tables and latest dimension snapshots of a warehouse or a folder of delivered tables."""
 
     def __init__(self, spark: SparkSession, source_dir: str):
         self.spark, self.source_dir = spark, source_dir
 
     def facts(self, name: str) -> DataFrame:
-        return current_facts(name, read_feed(self.spark, self.source_dir, name))
+        return current_table(self.spark, self.source_dir, name)
 
     def dimension(self, name: str) -> DataFrame:
-        return latest_dimension(name, read_feed(self.spark, self.source_dir, name))
+        return current_table(self.spark, self.source_dir, name)
 
     def race_dates(self) -> DataFrame:
-        """Latest races snapshot with the delivered race DATE kept."""
-        races = latest_snapshot(read_feed(self.spark, self.source_dir, "races"), "raceId")
-        return races.select(F.col("raceId").alias("race_id"), F.col("year").alias("race_year"),
-                            F.col("date").alias("race_date"), F.col("circuitId").alias("circuit_id"))
+        """Latest races with the delivered race DATE."""
+        return race_dates(self.spark, self.source_dir)
 
 
 def _first_result_per_driver(results: DataFrame) -> DataFrame:
