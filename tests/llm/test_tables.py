@@ -43,6 +43,22 @@ def test_near_duplicate_vectors_equal_brute_force(spark, vectors, shard_rows):
     assert all(got[i] == (0, i) for i in range(600, 606))
 
 
+def test_links_between_shards_are_found_where_the_first_beam_is_too_narrow(monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "FIRST_BEAM", 1)
+    rng = np.random.default_rng(0)
+    points = rng.normal(size=(1500, 64))
+    others = rng.normal(size=points.shape)
+    linked = np.arange(1500) % 23 % 6 == 5  # few vectors have a link to the other shard
+    others[linked] = points[linked] + 0.15 * others[linked]
+    shards = []
+    for vectors in (points, others):
+        vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+        layers = build_graph(vectors.astype(np.float32))
+        shards.append((vectors, layers, embedding_dedup.fitting_beam(vectors, layers, 0.98)))
+    links = np.unpackbits(embedding_dedup.links_between(*shards, 0.98), axis=1, count=len(others)).astype(bool)
+    assert linked.sum() > 150 and np.array_equal(links, points @ others.T >= 0.98)
+
+
 def test_graph_recall():
     rng = np.random.default_rng(0)
     points = rng.normal(size=(3000, 24)).astype(np.float32)
