@@ -27,10 +27,18 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group, and one row of each id."""
-    groups = simhash.simhash_groups(spark, docs, shingle_words=4, radius=4)
-    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(first, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi").dropDuplicates(["doc_id"])
+    """Keep one document of each near-duplicate group: the smallest id, then the smallest text digest; null ids come last.
+
+    Different texts stay even if they share an id or have none.
+    """
+    keyed = docs.withColumn("text_key", F.xxhash64("text"))
+    prints = materialize(simhash.with_fingerprints(keyed, shingle_words=4, keep=["doc_id", "text_key"]), spark, "fingerprints")
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key")
+    distinct = materialize(prints.groupBy("fingerprint").agg(F.min(row).alias("first")), spark, "distinct-fingerprints")
+    first = simhash.with_roots(spark, distinct, radius=4).groupBy("root").agg(F.min("first").alias("first"))
+    kept = first.select(F.col("first.doc_id").alias("kept_id"), F.col("first.text_key").alias("kept_key"))
+    same = F.col("doc_id").eqNullSafe(F.col("kept_id")) & (F.col("text_key") == F.col("kept_key"))
+    return keyed.join(kept, same, "left_semi").dropDuplicates(["doc_id", "text_key"]).select(*docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,8 +53,9 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that the weighted mixture of domains, languages and sources uses."""
-    used = mixing.mix_sources(spark, docs, MIX_SHARE, MIX_WEIGHTS, epochs=1).select(F.col("doc_id").alias("used_id")).distinct()
-    return docs.join(used, F.col("doc_id").eqNullSafe(F.col("used_id")), "left_semi")
+    keyed = docs.withColumn("mix_key", F.xxhash64("doc_id", "text"))  # ids may be null or repeated
+    used = mixing.mix_sources(spark, keyed, MIX_SHARE, MIX_WEIGHTS, epochs=1, doc_id="mix_key").select(F.col("doc_id").alias("used_key")).distinct()
+    return keyed.join(used, F.col("mix_key") == F.col("used_key"), "left_semi").select(*docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -152,6 +152,12 @@ def fingerprint_links(spark: SparkSession, prints: DataFrame, radius: int) -> Da
     )
 
 
+def with_roots(spark: SparkSession, prints: DataFrame, radius: int) -> DataFrame:
+    """Add ``root`` to a table of distinct fingerprints: the same one for all that links join."""
+    roots = connected_components(spark, fingerprint_links(spark, prints.select("fingerprint"), radius))
+    return prints.join(roots.toDF("fingerprint", "root"), "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+
+
 def simhash_groups(spark: SparkSession, docs: DataFrame, shingle_words: int = 4, radius: int = 4,
                    doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``(doc_id, fingerprint, component_id)`` for each document, repeated rows included.
@@ -163,7 +169,6 @@ def simhash_groups(spark: SparkSession, docs: DataFrame, shingle_words: int = 4,
     own = with_fingerprints(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")), shingle_words, keep=["doc_id"])
     own = materialize(own, spark, "fingerprints")
     distinct = materialize(own.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), spark, "distinct-fingerprints")
-    roots = connected_components(spark, fingerprint_links(spark, distinct.select("fingerprint"), radius))
-    grouped = distinct.join(roots.toDF("fingerprint", "root"), "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+    grouped = with_roots(spark, distinct, radius)
     smallest = grouped.groupBy("root").agg(F.min("first_id").alias("component_id"))
     return own.join(grouped.join(smallest, "root").select("fingerprint", "component_id"), "fingerprint").select("doc_id", "fingerprint", "component_id")

@@ -11,6 +11,7 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from pitwall.llm import byte_bpe, language_id, secret_scan, simhash, token_counts
 from pitwall.llm.jobs import language_pieces, tokenizer_file
 from pitwall.session import new_work_dir
@@ -134,3 +135,14 @@ def test_ids_of_repeated_rows_share_a_group(spark, docs):
     assert len(groups) == docs.count()
     prints = {r.fingerprint for r in groups if r.component_id == 0}
     assert all(r.component_id == 0 for r in groups if r.fingerprint in prints)
+
+
+def test_pipeline_keeps_different_texts_without_an_id_or_with_the_same(spark):
+    words = random.Random(3)
+    texts = [" ".join(f"w{words.randrange(9999)}" for _ in range(60)) for _ in range(60)]
+    rows = [(None if i < 50 else 7, text, "en", "s") for i, text in enumerate(texts)]
+    docs = spark.createDataFrame([*rows, rows[0], rows[55], (3, texts[1], "en", "s")], "doc_id long, text string, lang string, source string")
+    kept = corpus_pipeline.drop_near_copies(spark, docs, "")
+    assert sorted(r.text for r in kept.collect()) == sorted(texts)
+    assert [r.doc_id for r in kept.where(F.col("text") == texts[1]).collect()] == [3]
+    assert 40 <= corpus_pipeline.mix_to_weights(spark, kept, "").count() <= 50
