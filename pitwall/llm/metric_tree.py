@@ -121,7 +121,8 @@ def top_inner_products(spark: SparkSession, vectors: DataFrame, queries: DataFra
 
     Both tables have ``vec_id`` and ``vector``, an array of integers. Ties go to the smaller id; a vector is no answer to
     the query with its own id. Null ids and vectors take no part, and only vectors of equal length are compared.
-    Fewer than k answers are given where there are fewer vectors. Vectors with null components take no part either.
+    Fewer than k answers are given where there are fewer vectors. Rows with equal ids count as one vector with several
+    values: an id is answered once for each query id, with the highest score of their values. Vectors with null components take no part either.
     Components below 2**24 keep all sums exact.
     """
     sized = lambda rows: rows.where("vec_id is not null and forall(vector, x -> x is not null)").select("vec_id", "vector", F.size("vector").alias("size"))
@@ -137,13 +138,16 @@ def top_inner_products(spark: SparkSession, vectors: DataFrame, queries: DataFra
         if not len(rows) or not len(block):
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype="int64")
         tree = MetricTree(np.stack(rows["vector"].to_numpy()).astype(np.int64))
-        own = block["query_id"].to_numpy()
-        scores, found = tree.search(np.stack(block["query"].to_numpy()).astype(np.int64), own, rows["vec_id"].to_numpy(), k)
+        own, ids = block["query_id"].to_numpy(), rows["vec_id"].to_numpy()
+        # So many rows have k different ids, however often an id is repeated.
+        enough = (k - 1) * int(np.unique(ids, return_counts=True)[1].max()) + 1
+        scores, found = tree.search(np.stack(block["query"].to_numpy()).astype(np.int64), own, ids, enough)
         given = scores != NONE
         return pd.DataFrame({"query_id": np.repeat(own, given.sum(axis=1)), "vec_id": found[given], "score": scores[given]})
 
     keys = ["size", "shard", "block"]
     found = stored.groupBy(*keys).cogroup(asked.groupBy(*keys)).applyInPandas(search, "query_id long, vec_id long, score long")
+    found = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 

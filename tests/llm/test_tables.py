@@ -82,6 +82,18 @@ def test_top_inner_products_equal_brute_force(spark, vectors, shard_rows):
     assert {tuple(r) for r in got if r.query_id != 604} == want
 
 
+def test_repeated_ids_are_answered_once(spark):
+    rows = [(i, [i, 1]) for i in range(1, 9)]
+    once = spark.createDataFrame(rows, "vec_id long, vector array<long>")
+    want = [(8, rank + 1, i, 8 * i + 1) for rank, i in enumerate([7, 6, 5, 4, 3])]
+    for table in (once, once.union(once), once.union(once.where("vec_id > 5")).union(once.where("vec_id = 7"))):
+        got = metric_tree.top_inner_products(spark, table, table.where("vec_id = 8"), 5).collect()
+        assert sorted(tuple(r) for r in got) == want
+    several = once.union(spark.createDataFrame([(8, [0, 90]), (2, [9, 1]), (2, [10, 1])], once.schema))
+    got = metric_tree.top_inner_products(spark, several, several.where("vec_id = 8"), 3).collect()
+    assert sorted(tuple(r) for r in got) == [(8, 1, 1, 90), (8, 2, 2, 90), (8, 3, 3, 90)]
+
+
 def test_archive_round_trip_rejects_records_inside_payloads(spark):
     # Made-up pages for the test; one payload holds text that looks like a whole record.
     fake = "WARC/1.1\r\nWARC-Type: response\r\nContent-Length: 3\r\n\r\nabc\r\n\r\n" * 3
