@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 
 from pitwall.llm import (
     byte_bpe,
+    collocations,
     embedding_dedup,
     language_id,
     metric_tree,
     mixing,
+    quality_rules,
+    repetitions,
     resharding,
     secret_scan,
     simhash,
@@ -120,3 +123,26 @@ def top_inner_products_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """The five highest inner products of every fiftieth vector with all others, in whole numbers."""
     vectors = read_table(spark, source_dir, "embeddings").select("vec_id", metric_tree.whole_numbers("embedding").alias("vector"))
     return metric_tree.top_inner_products(spark, vectors, vectors.where("vec_id % 50 = 0"), k=5)
+
+
+def collocations_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of two and three words in each language."""
+    return collocations.find_collocations(spark, read_table(spark, source_dir, "documents"), longest=3, least=10, share_percent=50, top=2000)
+
+
+def repeated_stretches(docs: DataFrame) -> DataFrame:
+    """Per document its number of runs, the longest one, and digests of all runs and of the text without repetitions."""
+    found = repetitions.with_runs(docs, keep=["doc_id"])
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r.length.alias("length"), (-r.start).alias("before"), (-r.period).alias("step"))))
+    rows = found.withColumn("longest", longest)
+    length, period = F.col("longest.length"), -F.col("longest.step")
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r.start, r.length, r.period), F.lit("\n")))
+    return rows.select("doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("longest.before")).alias("start"), length.alias("length"), period.alias("period"),
+                       F.expr("1000 * longest.length div -longest.step").alias("exponent_milli"),
+                       F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed_text", 256).alias("collapsed_sha256"))
+
+
+def quality_rules_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Verdict on every document by rules whose cutoffs reject at most 2% of the good documents of a language."""
+    judged = quality_rules.judge_documents(spark, read_table(spark, source_dir, "documents"), read_table(spark, source_dir, "labels"))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
