@@ -105,8 +105,9 @@ def certified_cutoffs(spark: SparkSession, counted: DataFrame, labels: DataFrame
     """
     judged = labels.where("quality is not null").groupBy("doc_id").agg((F.max("quality") > 0).alias("good"))
     judged = counted.join(judged, "doc_id").withColumn("proposes", F.xxhash64("doc_id") % 2 == 0)
-    scales = judged.where("good and proposes").groupBy("lang").agg(F.struct(*(
-        F.greatest(F.percentile_approx(rate(name), SCALE_SHARE, 10_000), F.lit(LEAST_SCALE)).alias(name) for name in SIGNALS)).alias("scales"))
+    judged = materialize(judged, spark, "judged-documents")
+    scales = materialize(judged.where("good and proposes").groupBy("lang").agg(F.struct(*(
+        F.greatest(F.percentile_approx(rate(name), SCALE_SHARE, 10_000), F.lit(LEAST_SCALE)).alias(name) for name in SIGNALS)).alias("scales")), spark, "quality-scales")
     groups = {"held": "good and not proposes", "right": "good and proposes", "wrong": "not good and proposes"}
     factors = F.array(*map(F.lit, STEPS))
     tally = judged.join(scales, "lang").withColumn("excess", excess()).groupBy(
