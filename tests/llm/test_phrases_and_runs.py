@@ -50,7 +50,7 @@ def collocations_by_hand(rows: list[tuple], longest: int, least: int, top: int)
 
 @pytest.mark.parametrize("longest, least, top", [(3, 10, 2000), (4, 3, 25), (2, 1, 7)])
 def test_collocations_equal_brute_force(spark, monkeypatch, longest, least, top):
-    monkeypatch.setattr(collocations, "BLOCK_BYTES", 3_000)
+    monkeypatch.setattr(collocations, "BLOCK_CHARS", 3_000)
     rows = documents()
     got = collocations.find_collocations(spark, spark.createDataFrame(rows, DOCS), longest, least, top=top).collect()
     assert len(got) > 20 and {tuple(r) for r in got} == collocations_by_hand(rows, longest, least, top)
@@ -58,8 +58,8 @@ def test_collocations_equal_brute_force(spark, monkeypatch, longest, least, top)
 
 def test_large_counts_are_exact(spark, monkeypatch):
     counts = [("en", "", 10**15), ("en", "a", 10**15 - 1), ("en", "b", 10**15 - 3), ("en", "a b", 10**15 - 7)]
-    monkeypatch.setattr(collocations, "phrase_counts", lambda *_: spark.createDataFrame(counts, "lang string, phrase string, f long"))
-    (row,) = collocations.find_collocations(spark, spark.range(0).select(F.lit("").alias("text"), F.lit("").alias("lang"))).collect()
+    monkeypatch.setattr(collocations, "phrase_counts", lambda *_, **__: spark.createDataFrame(counts, "lang string, phrase string, f long"))
+    (row,) = collocations.find_collocations(spark, spark.range(0), longest=2).collect()
     assert row.score == 10**6 * (10**15 - 7) ** 2 // ((10**15 - 1) * (10**15 - 3))
 
 
