@@ -26,7 +26,7 @@ from pitwall.session import materialize
 #: Marks that end a piece of text; no phrase reaches over them.
 PIECE_ENDS = b".,;:!?\n\v\f\r"
 #: Characters of text that a task counts at a time.
-BLOCK_CHARS = 8_000_000
+BLOCK_CHARS = 4_000_000
 #: Rows handed over to Spark at a time.
 BATCH_ROWS = 100_000
 #: Bits of the map of frequent phrases that all tasks get: 8 MB.
@@ -49,6 +49,7 @@ def count_phrases(texts: list[bytes], shortest: int, longest: int, frequent: np.
     numbers[_BREAK]
     words = _BREAK.join(texts).lower().translate(_TO_BREAK).replace(_BREAK, b" . ").split()
     single = np.fromiter(map(numbers.__getitem__, words), np.int64, len(words))
+    numbers.default_factory = None  # it refers to the table itself, which would keep all words in memory
     where = np.flatnonzero(single)
     if shortest == 1:
         yield [b""], np.array([len(where)])
