@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pitwall.operators.changes import replace_table
+from pitwall.operators.storage import read_stored, replace_table
 from pitwall.operators.dedupe import all_not_null, any_null
 from pitwall.plans.ingest import current_table, dedupe_delivery, delivered_or_none
 from pitwall.plans.sql_common import current_facts_cte, latest_snapshot_cte, with_ctes
@@ -121,7 +121,7 @@ def validate_delivery(spark: SparkSession, source_dir: str, warehouse: str, file
         path = f"{warehouse.rstrip('/')}/validation/{file_date}/{name}"
         tagged = flagged.withColumn("feed", F.lit(name))
         replace_table(tagged, path, "issue")
-        c = (spark.read.schema(tagged.schema).parquet(path).groupBy("feed", "issue")
+        c = (read_stored(spark, path).groupBy("feed", "issue")
              .agg(F.sum("extra_rows").alias("row_count")).filter(F.col("row_count") > 0))
         counts = c if counts is None else counts.unionByName(c)
     return counts.select("feed", "issue", "row_count")

@@ -21,8 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.functions.columns import full_name, lineage, race_start_timestamp
-from pitwall.operators.changes import replace_table, upsert
 from pitwall.operators.dedupe import all_not_null, any_null, keep_first
+from pitwall.operators.storage import read_stored, replace_table, upsert
 from pitwall.sources.feeds import FEEDS, RACE_BUCKET_WIDTH
 from pitwall.sources.tables import latest_snapshot, read_feed, row_order, up_to
 
@@ -149,7 +149,7 @@ def quarantine_path(warehouse: str, name: str) -> str:
 
 def read_processed(spark, warehouse: str, name: str) -> DataFrame:
     """A stored processed table in its declared column order (storage columns dropped)."""
-    return spark.read.parquet(processed_path(warehouse, name)).select(PROCESSED_COLUMNS[name])
+    return read_stored(spark, processed_path(warehouse, name)).select(PROCESSED_COLUMNS[name])
 
 
 def delivered_or_none(spark, source: str, name: str) -> DataFrame | None:
@@ -182,7 +182,7 @@ def race_dates(spark, source: str) -> DataFrame:
         return latest_snapshot(delivered, "raceId").select(
             F.col("raceId").alias("race_id"), F.col("year").alias("race_year"),
             F.col("date").alias("race_date"), F.col("circuitId").alias("circuit_id"))
-    stored = spark.read.parquet(processed_path(source, "races"))
+    stored = read_stored(spark, processed_path(source, "races"))
     return keep_first(stored, ["race_id"], row_order(stored, tuple(LINEAGE))).select(
         "race_id", "race_year", "race_date", "circuit_id")
 

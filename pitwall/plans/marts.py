@@ -18,12 +18,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitwall.functions.columns import clock_column
-from pitwall.operators.changes import replace_table
 from pitwall.operators.dedupe import all_not_null, keep_first
 from pitwall.operators.ranking import competition_rank
+from pitwall.operators.storage import read_stored, replace_partitions, replace_table, upsert
 from pitwall.plans.ingest import current_table, dedupe_delivery, latest_dimension, process_snapshot, race_bucket
 from pitwall.plans.sql_common import RACE_RESULTS_SQL_PREFIX, SCORED_SQL_PREFIX
-from pitwall.session import new_work_dir
+from pitwall.session import materialize, new_work_dir
 from pitwall.sources.feeds import FEEDS
 from pitwall.sources.tables import read_feed, row_order
 
@@ -160,7 +160,7 @@ def store_race_results(race_results_df: DataFrame, warehouse: str) -> None:
 
 
 def read_race_results(spark: SparkSession, warehouse: str) -> DataFrame:
-    return spark.read.parquet(presentation_path(warehouse, "race_results")).select(RACE_RESULTS_COLUMNS)
+    return read_stored(spark, presentation_path(warehouse, "race_results")).select(RACE_RESULTS_COLUMNS)
 
 
 def race_results_full_job(spark: SparkSession, source_dir: str, clock: dt.datetime | None = None) -> DataFrame:
@@ -221,9 +221,8 @@ def _run_rows(spark: SparkSession, source_dir: str, first: str | None, last: str
     return joined
 
 
-def race_results_runs(spark: SparkSession, source_dir: str, first: str | None, last: str,
-                      clock: dt.datetime | None = None) -> DataFrame:
-    """Upsert source of the incremental race_results runs for deliveries ``first``..``last``.
+def race_results_runs(joined: DataFrame, clock: dt.datetime | None = None) -> DataFrame:
+    """Upsert source of the incremental race_results runs from their joined rows (:func:`_run_rows`).
 
     A run for delivery E joins E's deduped results to the newest dimension
     snapshots dated on or before E, sets aside NULL driver names and keeps the
@@ -231,8 +230,8 @@ def race_results_runs(spark: SparkSession, source_dir: str, first: str | None, l
     collapsed to the row of the latest run per key, which is what upserting
     them in date order would leave.
     """
-    joined = _run_rows(spark, source_dir, first, last).filter(F.col("driver_name").isNotNull())
-    per_run = keep_first(joined, ["file_date", "race_id", "driver_name"], [F.col("result_id").asc()])
+    per_run = keep_first(joined.filter(F.col("driver_name").isNotNull()), ["file_date", "race_id", "driver_name"],
+                         [F.col("result_id").asc()])
     latest = keep_first(per_run, ["race_id", "driver_name"], [F.col("file_date").desc()])
     return latest.withColumn("created_date", clock_column(clock)).select(RACE_RESULTS_COLUMNS)
 
@@ -251,17 +250,16 @@ def race_results_incremental(spark: SparkSession, source_dir: str, warehouse: st
 
     Rows whose driver name is NULL are kept aside in ``quarantine/race_results``.
     """
-    from pitwall.operators.changes import upsert
-
-    _set_aside_unnamed(spark, source_dir, warehouse, file_date, file_date)
-    source = race_results_runs(spark, source_dir, file_date, file_date, clock).withColumn("race_bucket", race_bucket())
+    joined = materialize(_run_rows(spark, source_dir, file_date, file_date), spark, "race-results-run")
+    _set_aside_unnamed(joined, warehouse)
+    source = race_results_runs(joined, clock).withColumn("race_bucket", race_bucket())
     upsert(spark, source, presentation_path(warehouse, "race_results"), ["race_id", "driver_name"], "race_bucket")
 
 
-def _set_aside_unnamed(spark: SparkSession, source_dir: str, warehouse: str, first: str | None, last: str) -> None:
+def _set_aside_unnamed(joined: DataFrame, warehouse: str) -> None:
     """Keep the runs' rows whose driver name is NULL in ``quarantine/race_results``, by delivery."""
-    set_aside = _run_rows(spark, source_dir, first, last).filter(F.col("driver_name").isNull())
-    (set_aside.select("result_id", "race_id", "driver_id", "constructor_id", "file_date")
+    (joined.filter(F.col("driver_name").isNull())
+     .select("result_id", "race_id", "driver_id", "constructor_id", "file_date")
      .withColumn("reason", F.lit("null_driver_name")).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("file_date")
      .parquet(f"{warehouse.rstrip('/')}/quarantine/race_results"))
@@ -273,8 +271,9 @@ def store_race_results_before(spark: SparkSession, source_dir: str, warehouse: s
     last = read_feed(spark, source_dir, "results").filter(F.col("file_date") < F.lit(before)) \
         .agg(F.max("file_date")).first()[0]
     if last is not None:
-        _set_aside_unnamed(spark, source_dir, warehouse, None, last)
-        store_race_results(race_results_runs(spark, source_dir, None, last, clock), warehouse)
+        joined = materialize(_run_rows(spark, source_dir, None, last), spark, "race-results-runs")
+        _set_aside_unnamed(joined, warehouse)
+        store_race_results(race_results_runs(joined, clock), warehouse)
 
 
 def race_results_incremental_job(spark: SparkSession, source_dir: str, file_date: str = "2024-12-29",
@@ -293,12 +292,11 @@ def replace_standings(standings: DataFrame, warehouse: str, name: str) -> None:
 
 def store_seasons(standings: DataFrame, warehouse: str, name: str) -> None:
     """Write standings by season; only the seasons present in ``standings`` are replaced."""
-    (standings.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("race_year").parquet(presentation_path(warehouse, name)))
+    replace_partitions(standings, presentation_path(warehouse, name), "race_year")
 
 
 def read_standings(spark: SparkSession, warehouse: str, name: str, columns: list) -> DataFrame:
-    return spark.read.parquet(presentation_path(warehouse, name)).select(columns)
+    return read_stored(spark, presentation_path(warehouse, name)).select(columns)
 
 
 DRIVER_STANDINGS_COLUMNS = ["race_year", "driver_name", "driver_nationality", "team", "total_points", "wins", "rank"]

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pitwall.operators.changes import read_stored, upsert, upsert_latest
+from pitwall.operators.storage import read_stored, upsert, upsert_latest
 from pitwall.plans.ingest import current_facts, race_bucket
 from pitwall.session import materialize
 from pitwall.streaming.deliveries import for_each_delivery
@@ -50,7 +50,7 @@ def apply_laps_batch(spark: SparkSession, batch: DataFrame, warehouse: str) -> N
     buckets = [r[0] for r in touched.select("race_bucket").distinct().collect()]
     if not buckets:
         return
-    stored = read_stored(spark, laps_path(warehouse), laps.schema).filter(F.col("race_bucket").isin(buckets))
+    stored = read_stored(spark, laps_path(warehouse)).filter(F.col("race_bucket").isin(buckets))
     refreshed = lap_positions_batch(stored.join(touched.drop("race_bucket"), ["race_id", "driver_id"], "left_semi"))
     upsert(spark, refreshed.withColumn("race_bucket", race_bucket()), positions_path(warehouse),
            ["race_id", "driver_id"], "race_bucket")
@@ -67,5 +67,5 @@ def start_lap_positions(spark: SparkSession, landing: str, warehouse: str, check
 
 
 def read_lap_positions(spark: SparkSession, warehouse: str) -> DataFrame:
-    return spark.read.parquet(positions_path(warehouse)).select(
+    return read_stored(spark, positions_path(warehouse)).select(
         "race_id", "driver_id", "last_lap", "position", "laps_seen", "elapsed_ms")

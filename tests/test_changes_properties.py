@@ -5,7 +5,8 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from pitwall.operators.changes import delete_where, merge_assign, restore_missing, update_where, upsert, upsert_latest
+from pitwall.operators.changes import delete_where, merge_assign, restore_missing, update_where
+from pitwall.operators.storage import read_stored, upsert, upsert_latest
 from pitwall.session import new_work_dir
 
 SCHEMA = "k BIGINT, p BIGINT, v STRING, day STRING"
@@ -28,7 +29,7 @@ def test_upserts_in_order_equal_a_dict(spark, batches):
         day = f"2024-01-0{i + 1}"
         upsert(spark, spark.createDataFrame(_rows(values, day), SCHEMA), path, ["k"], "p")
         model.update({k: (v, day) for k, v in values.items()})
-    got = {r.k: (r.v, r.day) for r in spark.read.parquet(path).collect()}
+    got = {r.k: (r.v, r.day) for r in read_stored(spark, path).collect()}
     assert got == model
 
 
@@ -44,7 +45,7 @@ def test_newest_wins_upserts_ignore_arrival_order(spark, batches, rnd):
     model = {}
     for day, values in dated:
         model.update({k: (v, day) for k, v in values.items()})
-    assert {r.k: (r.v, r.day) for r in spark.read.parquet(path).collect()} == model
+    assert {r.k: (r.v, r.day) for r in read_stored(spark, path).collect()} == model
 
 
 @PROPERTY

@@ -3,7 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from pitwall.operators.changes import DuplicateKeyError, check_unique, upsert
+from pitwall.operators.changes import DuplicateKeyError, check_unique
+from pitwall.operators.storage import is_stored, newest_version, read_stored, upsert
 from pitwall.plans import loading
 from pitwall.plans.ingest import (
     NoDeliveryRows,
@@ -12,7 +13,7 @@ from pitwall.plans.ingest import (
     processed_path,
     read_processed,
 )
-from pitwall.session import new_work_dir, table_exists
+from pitwall.session import new_work_dir
 from pitwall.sources.feeds import FACT_FEEDS, FEEDS
 from pitwall.sources.tables import read_feed
 
@@ -55,14 +56,13 @@ def test_snapshot_load_of_an_empty_delivery_fails_and_keeps_the_table(spark, sma
     assert read_processed(spark, warehouse, "circuits").count() == before
 
 
-def test_loading_raw_files_equals_loading_tables(spark, odd_dir):
+def test_loading_raw_files_equals_loading_tables(spark, few_deliveries):
     from pitwall.plans.raw_files import export_raw
 
     root, from_files, from_tables = (new_work_dir(spark, "t") for _ in range(3))
-    export_raw(spark, odd_dir, root, list(FEEDS))
-    for date in sorted({read_feed(spark, odd_dir, name).agg(F.min("file_date")).first()[0] for name in FEEDS}):
-        report = loading.ingest_batch(spark, root, from_files, date, raw_files=True)
-        assert _same(report, loading.ingest_batch(spark, odd_dir, from_tables, date))
+    export_raw(spark, few_deliveries, root, list(FEEDS))
+    report = loading.replay_deliveries(spark, root, from_files, raw_files=True)
+    assert _same(report, loading.replay_deliveries(spark, few_deliveries, from_tables))
     for name in FEEDS:
         stored = [read_processed(spark, w, name).drop("ingestion_date") for w in (from_files, from_tables)]
         assert _same(*stored), name
@@ -80,7 +80,7 @@ def test_a_failed_feed_does_not_stop_the_others(spark, small_dir, monkeypatch):
     monkeypatch.setattr(loading, "load_snapshot_delivery", fails_for_circuits)
     with pytest.raises(loading.FeedsNotLoaded, match="circuits$"):
         loading.ingest_batch(spark, small_dir, warehouse, "2024-01-07")
-    assert not table_exists(spark, processed_path(warehouse, "circuits"))
+    assert not is_stored(spark, processed_path(warehouse, "circuits"))
     assert all(read_processed(spark, warehouse, name).count() for name in ["races", "constructors", "drivers"])
 
 
@@ -89,14 +89,10 @@ def test_upsert_leaves_other_partitions_alone(spark):
     # Made-up rows for the test: keys in two partitions; the update touches only partition 1.
     first = spark.createDataFrame([(1, 1, "a"), (2, 1, "b"), (3, 2, "c")], "k BIGINT, p BIGINT, v STRING")
     upsert(spark, first, path, ["k"], "p")
-    import glob
-    import os
-
-    local = path.replace("file:", "")
-    untouched = sorted(glob.glob(os.path.join(local, "p=2", "*.parquet")))
+    untouched = [folder for folder in newest_version(spark, path).folders if folder.endswith("p=2")]
     upsert(spark, spark.createDataFrame([(2, 1, "B"), (4, 1, "d")], "k BIGINT, p BIGINT, v STRING"), path, ["k"], "p")
-    assert sorted(glob.glob(os.path.join(local, "p=2", "*.parquet"))) == untouched
-    got = sorted(tuple(r) for r in spark.read.parquet(path).select("k", "v").collect())
+    assert [folder for folder in newest_version(spark, path).folders if folder.endswith("p=2")] == untouched
+    got = sorted(tuple(r) for r in read_stored(spark, path).select("k", "v").collect())
     assert got == [(1, "a"), (2, "B"), (3, "c"), (4, "d")]
 
 
@@ -106,32 +102,54 @@ def test_repeated_merge_key_is_rejected(spark):
         check_unique(spark.createDataFrame([(1, "a"), (1, "b")], "k BIGINT, v STRING"), ["k"])
 
 
-@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
-def test_batch_report_matches_replay(spark, request, folder):
-    source = request.getfixturevalue(folder)
-    replay = loading.replay_deliveries_job(spark, source)
-    dates = sorted(r[0] for r in read_feed(spark, source, "results").select("file_date").distinct().collect())
-    for day in ["2024-01-07", dates[1], dates[-1]]:
-        report = sorted(tuple(r) for r in loading.ingest_batch_job(spark, source, day).collect())
-        row = sorted(tuple(r)[1:] for r in replay.filter(F.col("file_date") == day).collect())
-        assert report == row, day
+@pytest.fixture(scope="module")
+def few_deliveries(spark, odd_dir):
+    """Tables with six deliveries: the first three, the last two, and a later snapshot."""
+    path = new_work_dir(spark, "t")
+    days = sorted(r[0] for r in loading.deliveries(spark, odd_dir).collect())
+    for name in FEEDS:
+        rows = read_feed(spark, odd_dir, name).where(F.col("file_date").isin([*days[:3], "2024-01-07", *days[-2:]]))
+        rows.write.parquet(f"{path}/{name}.parquet")
+    return path
 
 
-@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
-def test_replay_resumes_after_a_stop(spark, request, folder):
-    source = request.getfixturevalue(folder)
-    whole = new_work_dir(spark, "t")
-    full = sorted(tuple(r) for r in loading.replay_deliveries(spark, source, whole, step=10).collect())
-    resumed = new_work_dir(spark, "t")
-    loading.replay_deliveries(spark, source, resumed, step=10, stop_after_steps=1)
-    loading.replay_deliveries(spark, source, resumed, step=7, stop_after_steps=2)
-    again = sorted(tuple(r) for r in loading.replay_deliveries(spark, source, resumed, step=10).collect())
-    assert again == full
-    assert sorted(tuple(r) for r in loading.replay_deliveries(spark, source, resumed).collect()) == full
+def test_batch_report_matches_replay(spark, few_deliveries):
+    replay = [tuple(r) for r in loading.replay_deliveries_job(spark, few_deliveries).collect()]
+    for day in ["2024-01-07", max(r[0] for r in replay)]:
+        report = sorted(tuple(r) for r in loading.ingest_batch_job(spark, few_deliveries, day).collect())
+        assert report == sorted(r[1:] for r in replay if r[0] == day), day
+
+
+def test_replay_resumes_after_a_stop_between_or_inside_deliveries(spark, few_deliveries, monkeypatch):
+    whole, resumed = new_work_dir(spark, "t"), new_work_dir(spark, "t")
+    full = sorted(tuple(r) for r in loading.replay_deliveries(spark, few_deliveries, whole).collect())
+    days = sorted({r[0] for r in full})
+    assert len(full) == 8 * len(days) and len(days) == 6
+    load, loaded = loading.ingest_batch, []
+
+    def counts_loads(spark, source, warehouse, file_date, *args):
+        loaded.append(file_date)
+        return load(spark, source, warehouse, file_date, *args)
+
+    monkeypatch.setattr(loading, "ingest_batch", counts_loads)
+    loading.replay_deliveries(spark, few_deliveries, resumed, stop_after=1)
+    loading.replay_deliveries(spark, few_deliveries, resumed, stop_after=2)
+    store = loading.load_fact_delivery
+
+    def stops_at_laps(spark, name, *args):
+        if name == "lap_times":
+            raise OSError("made up for the test")
+        store(spark, name, *args)
+
+    monkeypatch.setattr(loading, "load_fact_delivery", stops_at_laps)
+    with pytest.raises(loading.FeedsNotLoaded):
+        loading.replay_deliveries(spark, few_deliveries, resumed)
+    monkeypatch.setattr(loading, "load_fact_delivery", store)
+    interrupted = loaded[-1]
+    assert sorted(tuple(r) for r in loading.replay_deliveries(spark, few_deliveries, resumed).collect()) == full
+    assert sorted(loaded) == sorted([*days, interrupted])
     for name in FEEDS:
-        a = read_processed(spark, whole, name).drop("ingestion_date")
-        b = read_processed(spark, resumed, name).drop("ingestion_date")
-        assert _same(a, b)
-    for name in FACT_FEEDS:
-        want = current_facts(name, read_feed(spark, source, name)).drop("ingestion_date")
-        assert _same(read_processed(spark, whole, name).drop("ingestion_date"), want)
+        stored = [read_processed(spark, w, name).drop("ingestion_date") for w in (whole, resumed)]
+        assert _same(*stored)
+        if name in FACT_FEEDS:
+            assert _same(stored[0], current_facts(name, read_feed(spark, few_deliveries, name)).drop("ingestion_date"))

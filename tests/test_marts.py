@@ -6,6 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from pitwall.operators.storage import newest_version
 from pitwall.plans import marts
 from pitwall.session import new_work_dir
 from pitwall.sources.tables import read_feed
@@ -31,9 +32,9 @@ def test_stored_full_rebuild_reads_back_unchanged(spark, request, folder):
     assert _same(stored, marts.race_results_job(spark, source).drop("created_date"))
 
 
-def _files(path):
-    local = path.replace("file:", "")
-    return {p: os.path.getmtime(p) for p in glob.glob(os.path.join(local, "race_year=*", "*.parquet"))}
+def _files(spark, path):
+    folders = newest_version(spark, path).folders
+    return {p: os.path.getmtime(p) for folder in folders for p in glob.glob(f"{path}/data/{folder}/*.parquet")}
 
 
 @pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
@@ -47,9 +48,9 @@ def test_refresh_rewrites_only_touched_seasons(spark, request, folder):
     base = marts.read_race_results(spark, warehouse)
     marts.store_seasons(marts.driver_standings(base), warehouse, "driver_standings")
     marts.store_seasons(marts.constructor_standings(base), warehouse, "constructor_standings")
-    before = _files(marts.presentation_path(warehouse, "driver_standings"))
+    before = _files(spark, marts.presentation_path(warehouse, "driver_standings"))
     touched = marts.refresh_affected_seasons(spark, source, warehouse, day)
-    after = _files(marts.presentation_path(warehouse, "driver_standings"))
+    after = _files(spark, marts.presentation_path(warehouse, "driver_standings"))
     for path, stamp in before.items():
         season = int(path.split("race_year=")[1].split("/")[0])
         if season not in touched:
