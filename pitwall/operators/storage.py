@@ -145,3 +145,29 @@ def upsert_latest(spark: SparkSession, source: DataFrame, path: str, keys: list,
         ties = [F.col(c).asc_nulls_first() for c in tie_columns or []]
         merged = keep_first(both, keys, [F.col(order_column).desc(), *ties, F.col("__stored")]).drop("__stored")
         _write(merged, path, (partition_column,), old, keep_others=True)
+
+
+def register_view(spark: SparkSession, path: str, name: str) -> None:
+    """Make the newest version of the table at ``path`` readable by ``name``, a view of the catalog.
+
+    The view keeps naming the same complete files until it is registered again.
+    """
+    version = newest_version(spark, path)
+    if version is None:
+        raise NotStored(path)
+    columns = ", ".join(f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in version.columns)
+    loads: dict[str, list[str]] = {}
+    for folder in version.folders:
+        load, _, partition = folder.partition("/")
+        values = (value.partition("=") for value in filter(None, partition.split("/")))
+        loads.setdefault(load, []).append(" AND ".join(f"`{c}` <=> {_literal(v)}" for c, _, v in values) or "true")
+    parts = [f"SELECT {columns} FROM parquet.`{path.rstrip('/')}/data/{load}` AS files WHERE {' OR '.join(f'({t})' for t in tests)}" for load, tests in loads.items()]
+    nothing = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in version.columns)
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS {' UNION ALL '.join(parts) or f'SELECT {nothing} WHERE false'}")
+
+
+def _literal(value: str) -> str:
+    """SQL text of a partition value as its folder is named."""
+    if value == "__HIVE_DEFAULT_PARTITION__":
+        return "NULL"
+    return "'" + unquote(value).replace("\\", "\\\\").replace("'", "\\'") + "'"

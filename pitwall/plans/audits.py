@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pitwall.operators.storage import read_stored, replace_table
 from pitwall.operators.dedupe import all_not_null, any_null
+from pitwall.operators.storage import read_stored, replace_table
+from pitwall.plans import marts
 from pitwall.plans.ingest import current_table, dedupe_delivery, delivered_or_none
 from pitwall.plans.sql_common import current_facts_cte, latest_snapshot_cte, with_ctes
 from pitwall.session import new_work_dir
@@ -315,3 +316,27 @@ def _corrections_sql() -> str:
 
 
 RESULT_CORRECTIONS_SQL = _corrections_sql()
+
+
+def reconcile(maintained: DataFrame, rebuilt: DataFrame, keys: list) -> DataFrame:
+    """Groups of ``keys`` whose rows differ between two tables of the same columns.
+
+    Rows are compared as a multiset, NULL equal to NULL. Equal rows of both sides are counted against each other
+    first, so a group of any size meets as counts only. ``difference`` is ``missing`` (no maintained row), ``surplus``
+    (no rebuilt row) or ``changed``.
+    """
+    sides = maintained.withColumn("__side", F.lit(1)).unionByName(rebuilt.withColumn("__side", F.lit(-1)))
+    count = lambda side: F.count_if(F.col("__side") == side)
+    rows = sides.groupBy(*maintained.columns).agg(count(1).alias("__maintained"), count(-1).alias("__rebuilt"))
+    groups = rows.groupBy(*keys).agg(F.sum("__maintained").alias("maintained_rows"), F.sum("__rebuilt").alias("rebuilt_rows"),
+                                     F.count_if(F.col("__maintained") != F.col("__rebuilt")).alias("__unequal"))
+    difference = (F.when(F.col("maintained_rows") == 0, "missing").when(F.col("rebuilt_rows") == 0, "surplus").otherwise("changed"))
+    return groups.filter(F.col("__unequal") > 0).select(*keys, difference.alias("difference"), "maintained_rows", "rebuilt_rows")
+
+
+def reconcile_race_results_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Race and driver names whose maintained race results differ from a full rebuild."""
+    last = marts.latest_results_delivery(spark, source_dir)
+    maintained = marts.race_results_incremental_job(spark, source_dir, last).drop("created_date")
+    rebuilt = marts.race_results_job(spark, source_dir).drop("created_date")
+    return reconcile(maintained, rebuilt, ["race_id", "driver_name"])
