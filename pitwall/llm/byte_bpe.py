@@ -26,8 +26,10 @@ SPACE_RUN = re.compile(f"[{SPACE}][{SPACE}]|\0")
 
 NO_MERGE = np.int32(2**31 - 1)
 #: Longer pieces are merged one by one with a heap, as a matrix row would take time square in its length.
-LONGEST_ROW = 128
+LONGEST_ROW = 256
 KNOWN_UNITS = 600_000
+#: Longer units rarely recur; they are forgotten after each call, so the known ones take bounded memory.
+LONGEST_KNOWN = 32
 
 
 class ByteBpe:
@@ -47,6 +49,8 @@ class ByteBpe:
         left, right, rank = np.array(joined or [(0, 0, 0)][:0], np.int64).reshape(-1, 3).T
         self._joined = IntTable(self._key(left, right), rank.astype(np.int32))
         self._known: dict[str, bytes] = {}
+        self._passing: list[str] = []
+        self._ranks_of_pairs: dict[int, int] = {}
 
     @staticmethod
     def _key(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -63,7 +67,11 @@ class ByteBpe:
             self._known = dict(islice(self._known.items(), KNOWN_UNITS // 2))
         units = [self._units(text) for text in texts]
         self._learn(set().union(*units).difference(self._known))
-        return [b"".join(map(self._known.__getitem__, u)) for u in units]
+        encoded = [b"".join(map(self._known.__getitem__, u)) for u in units]
+        for unit in self._passing:
+            self._known.pop(unit, None)
+        self._passing.clear()
+        return encoded
 
     def decode(self, ids: bytes) -> bytes:
         return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
@@ -87,6 +95,7 @@ class ByteBpe:
             else:
                 parts[unit] = self._pieces(unit)
         fresh = fresh.union(*parts.values()).difference(self._known)
+        self._passing += [unit for unit in fresh.union(parts) if len(unit) > LONGEST_KNOWN]
         rest = []
         for piece in fresh:
             data = piece.encode()
@@ -142,6 +151,9 @@ class ByteBpe:
     def _merge_long(self, row: bytes) -> bytes:
         """The same merges for one long piece, in n log n steps."""
         tokens = self._bytes[np.frombuffer(row, np.uint8)]
+        if not self._ranks_of_pairs:  # a plain table, as single pairs are looked up here
+            self._ranks_of_pairs = self._joined.to_dict()
+        joined = self._ranks_of_pairs
         heap = [(r, i) for i, r in enumerate(self._rank_of(tokens[:-1], tokens[1:]).tolist()) if r < NO_MERGE]
         heapq.heapify(heap)
         tokens, end = tokens.tolist(), len(tokens)
@@ -160,20 +172,20 @@ class ByteBpe:
             for j in (before[i], i):
                 rank.pop(j, None)
                 if j >= 0 and after[j] < end:
-                    new = int(self._rank_of(np.array([tokens[j]]), np.array([tokens[after[j]]]))[0])
-                    if new < NO_MERGE:
+                    new = joined.get(tokens[j] << 32 | tokens[after[j]])
+                    if new is not None:
                         rank[j] = new
                         heapq.heappush(heap, (new, j))
         return np.array([t for t in tokens if t >= 0], "<u4").tobytes()
 
 
-def _buckets(sizes: list[int], most: int = 20_000) -> Iterator[slice]:
+def _buckets(sizes: list[int], most: int = 20_000, cells: int = 2_500_000) -> Iterator[slice]:
     """Runs of rising sizes that are within a quarter of each other; none holds both long and other pieces."""
     start = 0
     while start < len(sizes):
         least = sizes[start]
         widest = max(least * 5 // 4, least + 1)
-        end = min(bisect_right(sizes, widest if least > LONGEST_ROW else min(widest, LONGEST_ROW)), start + most)
+        end = min(bisect_right(sizes, widest if least > LONGEST_ROW else min(widest, LONGEST_ROW)), start + min(most, cells // least + 1))
         yield slice(start, end)
         start = end
 

@@ -44,3 +44,7 @@ class IntTable:
             go_on = ~hit & (found != EMPTY)
             left, slot = left[go_on], slot[go_on]
         return out.reshape(shape)
+
+    def to_dict(self) -> dict[int, int]:
+        used = self._keys != EMPTY
+        return dict(zip(self._keys[used].tolist(), self._values[used].tolist()))

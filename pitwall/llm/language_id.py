@@ -36,6 +36,8 @@ def letter_pieces(pieces: Iterable[str], boundary: str = "▁") -> list[str]:
 def words_of(text: str, boundary: str = "▁") -> list[str]:
     """Runs of letters in lower case, each marked at its start and cut into stretches."""
     words = LETTERS.findall(text.lower())
+    if not all(map(str.isalpha, words)):  # the pattern also takes number signs such as ² and Ⅷ
+        words = "".join(c if c.isalpha() else " " for c in " ".join(words)).split()
     if max(map(len, words), default=0) > STRETCH:
         words = [w[i:i + STRETCH] for w in words for i in range(0, len(w), STRETCH)]
     return words

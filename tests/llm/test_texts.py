@@ -146,3 +146,18 @@ def test_pipeline_keeps_different_texts_without_an_id_or_with_the_same(spark):
     assert sorted(r.text for r in kept.collect()) == sorted(texts)
     assert [r.doc_id for r in kept.where(F.col("text") == texts[1]).collect()] == [3]
     assert 40 <= corpus_pipeline.mix_to_weights(spark, kept, "").count() <= 50
+
+
+def test_long_pieces_are_encoded_right_and_not_kept():
+    rng = random.Random(8)
+    coder = byte_bpe.ByteBpe(tokenizer_file("byte_bpe_50k.tiktoken"))
+    library = tiktoken.Encoding("own", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=coder.ranks, special_tokens={})
+    texts = ["".join(rng.choice("中文字符很长的词ab") for _ in range(size)) for size in (30, 50, 85, 86, 90, 400, 3000)]
+    texts += ["word " + " ".join(texts), "1" * 700 + "!" * 700]
+    for _ in range(2):
+        assert [np.frombuffer(ids, "<u4").tolist() for ids in coder.encode(texts)] == [library.encode_ordinary(t) for t in texts]
+    assert max(map(len, coder._known)) <= byte_bpe.LONGEST_KNOWN
+
+
+def test_number_signs_are_no_words():
+    assert language_id.words_of("½ ² ① Ⅷ 12 _") == [] and language_id.words_of("m² Été Ⅷth") == ["m", "été", "th"]
