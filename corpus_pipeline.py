@@ -6,6 +6,8 @@
 from __future__ import annotations
 
 import sys
+from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,14 +20,33 @@ MIX_SHARE = 0.8
 MIX_WEIGHTS = {"lang": {"en": 2.0}, "domain": {"prose": 4.0}}
 
 
+#: Columns that the stages use; all others pass through them.
+DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
+#: From this score on, a predicted language replaces a stated one. On held-out documents no such prediction was wrong.
+CONFIDENT = 0.9
+
+
+def keeps_other_columns(stage: Callable) -> Callable:
+    """Let columns beyond those of documents pass a stage unchanged, whatever their names."""
+    @wraps(stage)
+    def run(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        passing = {name: name if name in DOCUMENT_COLUMNS else f"_other_{i}" for i, name in enumerate(docs.columns)}
+        done = stage(spark, docs.toDF(*passing.values()), sf_dir)
+        return done.select(*passing.values()).toDF(*docs.columns)
+    return run
+
+
+@keeps_other_columns
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without any letter; give those that lack a language the predicted one."""
+    """Drop documents without any letter; give the predicted language to those that lack one or clearly have another."""
     pieces = jobs.language_pieces()
     model = language_id.learn_languages(docs, pieces)
     kept = language_id.with_language(docs, model, pieces, keep=docs.columns).where(F.col("lang_pred") != language_id.UNDETERMINED)
-    return kept.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
+    stated = F.when(F.col("score") < CONFIDENT, F.col("lang"))
+    return kept.withColumn("lang", F.coalesce(stated, "lang_pred")).select(*docs.columns)
 
 
+@keeps_other_columns
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each near-duplicate group: the smallest id, then the smallest text digest; null ids come last.
 
@@ -41,6 +62,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     return keyed.join(kept, same, "left_semi").dropDuplicates(["doc_id", "text_key"]).select(*docs.columns)
 
 
+@keeps_other_columns
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace credentials that look live by a mark of their kind; published examples stay."""
     found = secret_scan.find_secrets(spark, docs).where(F.exists("secrets", lambda s: s.live))
@@ -51,6 +73,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
             .withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns))
 
 
+@keeps_other_columns
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that the weighted mixture of domains, languages and sources uses."""
     keyed = docs.withColumn("mix_key", F.xxhash64("doc_id", "text"))  # ids may be null or repeated
