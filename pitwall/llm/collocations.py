@@ -26,7 +26,7 @@ from pitwall.session import materialize
 #: Marks that end a piece of text; no phrase reaches over them.
 PIECE_ENDS = b".,;:!?\n\v\f\r"
 #: Characters of text that a task counts at a time.
-BLOCK_CHARS = 4_000_000
+BLOCK_CHARS = 2_000_000
 #: Rows handed over to Spark at a time.
 BATCH_ROWS = 100_000
 #: Bits of the map of frequent phrases that all tasks get: 8 MB.
