@@ -76,7 +76,7 @@ def entry_features(results: DataFrame, races: DataFrame, qualifying: DataFrame)
 def points_finish_model(results: DataFrame, races: DataFrame, qualifying: DataFrame,
                         last_training_season: int = 2023, predict_season: int = 2024) -> DataFrame:
     """Chance that each entry of ``predict_season`` scores points, learned from earlier seasons."""
-    features = materialize(entry_features(results, races, qualifying), spark, "entry-features")
+    features = materialize(entry_features(results, races, qualifying), results.sparkSession, "entry-features")
     columns = ["race_year_f", *FEATURES[1:]]
     assembler = VectorAssembler(inputCols=columns, outputCol="features")
     model = Pipeline(stages=[assembler, GBTClassifier(labelCol="label", featuresCol="features", maxIter=40,
