@@ -192,14 +192,14 @@ def orphan_references(facts: dict, dims: dict) -> DataFrame:
 
 def orphan_references_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Ids used by current fact rows (and circuits used by races) that no latest snapshot knows."""
-    facts = {name: current_table(spark, source_dir, name) for name in FACT_FEEDS}
+    facts = {name: current_table(spark, source_dir, name, refs) for name, refs in _FACT_REFS.items()}
     dims = {name: current_table(spark, source_dir, name)
             for name in ("races", "drivers", "constructors", "circuits")}
     return orphan_references(facts, dims)
 
 
 def _orphans_sql() -> str:
-    ctes = [current_facts_cte(n) for n in FACT_FEEDS] + [latest_snapshot_cte(n) for n in
+    ctes = [current_facts_cte(n, columns=refs) for n, refs in _FACT_REFS.items()] + [latest_snapshot_cte(n) for n in
                                                          ("races", "drivers", "constructors", "circuits")]
     raw = {"race_id": ("raceId", "races"), "driver_id": ("driverId", "drivers"),
            "constructor_id": ("constructorId", "constructors")}

@@ -32,7 +32,7 @@ def approx_drivers_per_season(results: DataFrame, races: DataFrame, lg_k: int =
 def approx_drivers_per_season_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Estimated distinct drivers and teams per season, with exact result counts."""
     s = Sources(spark, source_dir)
-    return approx_drivers_per_season(s.facts("results"), s.dimension("races"))
+    return approx_drivers_per_season(s.facts("results", "constructor_id"), s.dimension("races"))
 
 
 def lap_time_quantiles_per_circuit(laps: DataFrame, races: DataFrame,
@@ -49,7 +49,7 @@ def lap_time_quantiles_per_circuit(laps: DataFrame, races: DataFrame,
 def lap_time_quantiles_per_circuit_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Approximate median and 90th-percentile lap times per circuit."""
     s = Sources(spark, source_dir)
-    return lap_time_quantiles_per_circuit(s.facts("lap_times"), s.dimension("races"))
+    return lap_time_quantiles_per_circuit(s.facts("lap_times", "milliseconds"), s.dimension("races"))
 
 
 def teammate_network_components(results: DataFrame, races: DataFrame) -> DataFrame:
@@ -68,6 +68,6 @@ def teammate_network_components(results: DataFrame, races: DataFrame) -> DataFra
 def teammate_network_components_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Drivers grouped into components linked by chains of teammates."""
     s = Sources(spark, source_dir)
-    return teammate_network_components(s.facts("results"), s.dimension("races"))
+    return teammate_network_components(s.facts("results", "constructor_id"), s.dimension("races"))
 
 

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pitwall.functions.columns import full_name, lineage, race_start_timestamp
 from pitwall.operators.dedupe import all_not_null, any_null, keep_first
 from pitwall.operators.storage import read_stored, replace_table, upsert
-from pitwall.sources.feeds import FEEDS, RACE_BUCKET_WIDTH
+from pitwall.sources.feeds import FEEDS, RACE_BUCKET_WIDTH, key_columns
 from pitwall.sources.tables import latest_snapshot, read_feed, row_order, up_to
 
 LINEAGE = ["ingestion_date", "data_source", "file_date"]
@@ -97,19 +97,26 @@ def _processed_facts(name: str, delivered: DataFrame) -> DataFrame:
     return _renamed(name, accepted)
 
 
-def current_facts(name: str, delivered: DataFrame, as_of: str | None = None,
-                  data_source: str = "", clock: dt.datetime | None = None) -> DataFrame:
+def current_facts(name: str, delivered: DataFrame, as_of: str | None = None, data_source: str = "",
+                  clock: dt.datetime | None = None, columns: tuple | None = None) -> DataFrame:
     """State of a processed fact table after loading every delivery up to ``as_of``.
 
     Equal to upserting the deliveries one by one in date order: each key keeps
-    the row of the latest delivery that holds it.
+    the row of the latest delivery that holds it. With ``columns``, only these
+    and the key columns are read, shuffled and returned; of differing rows that
+    one delivery holds for a key, the first in the order of these columns counts.
     """
     feed = FEEDS[name]
     facts = _processed_facts(name, up_to(delivered, as_of))
+    if columns is not None:
+        needed = {*columns, *key_columns(name), "file_date"}
+        facts = facts.select([c for c in facts.columns if c in needed])
     order = row_order(facts)
     if name == "results":
         facts = keep_first(facts, ["file_date", "race_id", "driver_id"], [F.col("result_id").asc(), *order])
     latest = keep_first(facts, list(feed.merge_keys), [F.col("file_date").desc(), *order])
+    if columns is not None:
+        return latest.drop(*{"file_date"}.difference(columns))
     return latest.withColumns(lineage(data_source, clock)).select(PROCESSED_COLUMNS[name])
 
 
@@ -162,15 +169,17 @@ def delivered_or_none(spark, source: str, name: str) -> DataFrame | None:
         return None
 
 
-def current_table(spark, source: str, name: str) -> DataFrame:
+def current_table(spark, source: str, name: str, columns: tuple | None = None) -> DataFrame:
     """A processed table as it stands after all deliveries, with one row per id in dimension tables.
 
     ``source`` is a warehouse, whose stored table is read, or a folder of
-    delivered tables, from whose whole history the same rows are derived.
+    delivered tables, from whose whole history the same rows are derived. Callers
+    that need few ``columns`` of a fact table name them, so that the history is
+    folded without the others (see :func:`current_facts`).
     """
     snapshot, delivered = FEEDS[name].snapshot, delivered_or_none(spark, source, name)
     if delivered is not None:
-        return latest_dimension(name, delivered) if snapshot else current_facts(name, delivered)
+        return latest_dimension(name, delivered) if snapshot else current_facts(name, delivered, columns=columns)
     stored = read_processed(spark, source, name)
     return keep_first(stored, [stored.columns[0]], row_order(stored, tuple(LINEAGE))) if snapshot else stored
 

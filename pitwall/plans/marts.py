@@ -22,7 +22,7 @@ from pitwall.operators.dedupe import all_not_null, keep_first
 from pitwall.operators.ranking import competition_rank
 from pitwall.operators.storage import read_stored, replace_partitions, replace_table, upsert
 from pitwall.plans.ingest import current_table, dedupe_delivery, latest_dimension, process_snapshot, race_bucket
-from pitwall.plans.sql_common import RACE_RESULTS_SQL_PREFIX, SCORED_SQL_PREFIX
+from pitwall.plans.sql_common import RACE_RESULTS_SQL_PREFIX, SCORED_RESULT_COLUMNS, SCORED_SQL_PREFIX
 from pitwall.session import materialize, new_work_dir
 from pitwall.sources.feeds import FEEDS
 from pitwall.sources.tables import read_feed, row_order
@@ -105,7 +105,7 @@ def calculated_race_results(results: DataFrame, races: DataFrame, drivers: DataF
 def scored_finishes_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Era-neutral scores of all current top-ten finishes, as a DataFrame (not stored)."""
     dims = Dimensions(spark, source_dir)
-    results = current_table(spark, source_dir, "results")
+    results = current_table(spark, source_dir, "results", SCORED_RESULT_COLUMNS)
     return calculated_race_results(results, dims.races, dims.drivers, dims.constructors)
 
 

@@ -162,7 +162,7 @@ def era_adjusted_driver_strength(results: DataFrame, races: DataFrame, reg: floa
 def era_adjusted_driver_strength_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Driver strength net of car and era from teammate duels."""
     s = Sources(spark, source_dir)
-    return era_adjusted_driver_strength(s.facts("results"), s.dimension("races"))
+    return era_adjusted_driver_strength(s.facts("results", "constructor_id", "position_order"), s.dimension("races"))
 
 
 # ---------------------------------------------------------------------------
@@ -261,4 +261,4 @@ def driver_elo_ratings(results: DataFrame, races: DataFrame, max_rows_per_step:
 def driver_elo_ratings_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Elo rating and races counted per driver after replaying every race in date order."""
     s = Sources(spark, source_dir)
-    return driver_elo_ratings(s.facts("results"), s.race_dates())
+    return driver_elo_ratings(s.facts("results", "position_order"), s.race_dates())

@@ -90,7 +90,8 @@ def stint_pace_loss(laps: DataFrame, pit_stops: DataFrame, pace_percent: int = P
 
 
 def _laps_and_stops(spark: SparkSession, source_dir: str) -> tuple:
-    return current_table(spark, source_dir, "lap_times"), current_table(spark, source_dir, "pit_stops")
+    return (current_table(spark, source_dir, "lap_times", ("position", "milliseconds")),
+            current_table(spark, source_dir, "pit_stops", ("lap",)))
 
 
 def undercut_outcomes_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -109,7 +110,7 @@ def stint_pace_loss_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 # Reference SQL over the delivered tables (see ``sql_common``), by plain pairs of drivers.
-_TABLES = [current_facts_cte("lap_times"), current_facts_cte("pit_stops"),
+_TABLES = [current_facts_cte("lap_times", columns=("position", "milliseconds")), current_facts_cte("pit_stops", columns=("lap",)),
            "stops AS (SELECT DISTINCT raceId, driverId, lap FROM current_pit_stops WHERE lap IS NOT NULL)"]
 
 UNDERCUT_OUTCOMES_SQL = with_ctes(*_TABLES, latest_snapshot_cte("races"), """answers AS (

@@ -32,8 +32,9 @@ class Sources:
     def __init__(self, spark: SparkSession, source_dir: str):
         self.spark, self.source_dir = spark, source_dir
 
-    def facts(self, name: str) -> DataFrame:
-        return current_table(self.spark, self.source_dir, name)
+    def facts(self, name: str, *columns: str) -> DataFrame:
+        """Current rows of a fact table: its key columns and ``columns``, or all columns when none are named."""
+        return current_table(self.spark, self.source_dir, name, columns or None)
 
     def dimension(self, name: str) -> DataFrame:
         return current_table(self.spark, self.source_dir, name)
@@ -63,7 +64,7 @@ def season_points_progression(results: DataFrame, races: DataFrame) -> DataFrame
 def season_points_progression_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each driver's running points total through each season, race by race."""
     s = Sources(spark, source_dir)
-    return season_points_progression(s.facts("results"), s.race_dates())
+    return season_points_progression(s.facts("results", "points"), s.race_dates())
 
 
 def season_champions(results: DataFrame, races: DataFrame, drivers: DataFrame) -> DataFrame:
@@ -80,7 +81,7 @@ def season_champions(results: DataFrame, races: DataFrame, drivers: DataFrame) -
 def season_champions_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each season's champions by points, then wins, ties kept."""
     s = Sources(spark, source_dir)
-    return season_champions(s.facts("results"), s.dimension("races"), s.dimension("drivers"))
+    return season_champions(s.facts("results", "points", "position"), s.dimension("races"), s.dimension("drivers"))
 
 
 def circuit_winners(results: DataFrame, races: DataFrame, circuits: DataFrame, drivers: DataFrame) -> DataFrame:
@@ -97,7 +98,7 @@ def circuit_winners(results: DataFrame, races: DataFrame, circuits: DataFrame, d
 def circuit_winners_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Wins per circuit and driver with each driver's rank among the circuit's winners."""
     s = Sources(spark, source_dir)
-    return circuit_winners(s.facts("results"), s.dimension("races"), s.dimension("circuits"), s.dimension("drivers"))
+    return circuit_winners(s.facts("results", "position"), s.dimension("races"), s.dimension("circuits"), s.dimension("drivers"))
 
 
 def driver_circuit_performance(results: DataFrame, races: DataFrame) -> DataFrame:
@@ -111,7 +112,7 @@ def driver_circuit_performance(results: DataFrame, races: DataFrame) -> DataFram
 def driver_circuit_performance_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Starts, points, mean finishing order and best finish per driver and circuit."""
     s = Sources(spark, source_dir)
-    return driver_circuit_performance(s.facts("results"), s.dimension("races"))
+    return driver_circuit_performance(s.facts("results", "points", "position_order", "position"), s.dimension("races"))
 
 
 def pit_stop_summary(pit_stops: DataFrame, results: DataFrame) -> DataFrame:
@@ -127,7 +128,7 @@ def pit_stop_summary(pit_stops: DataFrame, results: DataFrame) -> DataFrame:
 def pit_stop_summary_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Pit stops per race and team with mean and fastest durations."""
     s = Sources(spark, source_dir)
-    return pit_stop_summary(s.facts("pit_stops"), s.facts("results"))
+    return pit_stop_summary(s.facts("pit_stops", "duration"), s.facts("results", "constructor_id"))
 
 
 def pit_strategy_outcome(results: DataFrame, pit_stops: DataFrame, races: DataFrame) -> DataFrame:
@@ -147,7 +148,7 @@ def pit_strategy_outcome(results: DataFrame, pit_stops: DataFrame, races: DataFr
 def pit_strategy_outcome_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Race outcomes by number of pit stops, per season, over races with pit stops."""
     s = Sources(spark, source_dir)
-    return pit_strategy_outcome(s.facts("results"), s.facts("pit_stops"), s.dimension("races"))
+    return pit_strategy_outcome(s.facts("results", "points", "grid", "position_order", "position"), s.facts("pit_stops", "stop"), s.dimension("races"))
 
 
 def fastest_laps_per_race(laps: DataFrame) -> DataFrame:
@@ -159,7 +160,7 @@ def fastest_laps_per_race(laps: DataFrame) -> DataFrame:
 
 def fastest_laps_per_race_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every lap equal to its race's fastest lap time."""
-    return fastest_laps_per_race(Sources(spark, source_dir).facts("lap_times"))
+    return fastest_laps_per_race(Sources(spark, source_dir).facts("lap_times", "milliseconds", "time"))
 
 
 def race_position_changes(laps: DataFrame) -> DataFrame:
@@ -174,7 +175,7 @@ def race_position_changes(laps: DataFrame) -> DataFrame:
 
 def race_position_changes_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per race and driver: first and last lap, positions on them and places gained."""
-    return race_position_changes(Sources(spark, source_dir).facts("lap_times"))
+    return race_position_changes(Sources(spark, source_dir).facts("lap_times", "position"))
 
 
 def qualifying_best_times(qualifying: DataFrame) -> DataFrame:
@@ -194,7 +195,7 @@ def qualifying_best_times(qualifying: DataFrame) -> DataFrame:
 
 def qualifying_best_times_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Qualifying times in milliseconds, each driver's best session and gap to pole."""
-    return qualifying_best_times(Sources(spark, source_dir).facts("qualifying"))
+    return qualifying_best_times(Sources(spark, source_dir).facts("qualifying", "driver_id", "q1", "q2", "q3"))
 
 
 def qualifying_vs_finish(results: DataFrame, qualifying: DataFrame) -> DataFrame:
@@ -213,7 +214,7 @@ def qualifying_vs_finish(results: DataFrame, qualifying: DataFrame) -> DataFrame
 def qualifying_vs_finish_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per driver: qualifying position against finishing order over races with both."""
     s = Sources(spark, source_dir)
-    return qualifying_vs_finish(s.facts("results"), s.facts("qualifying"))
+    return qualifying_vs_finish(s.facts("results", "position_order", "position"), s.facts("qualifying", "driver_id", "position"))
 
 
 def teammate_head_to_head(results: DataFrame, races: DataFrame) -> DataFrame:
@@ -238,7 +239,7 @@ def teammate_head_to_head(results: DataFrame, races: DataFrame) -> DataFrame:
 def teammate_head_to_head_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per season, team and pair of its drivers: shared races and who finished ahead."""
     s = Sources(spark, source_dir)
-    return teammate_head_to_head(s.facts("results"), s.dimension("races"))
+    return teammate_head_to_head(s.facts("results", "constructor_id", "position_order"), s.dimension("races"))
 
 
 def driver_career_summary(results: DataFrame, races: DataFrame, drivers: DataFrame) -> DataFrame:
@@ -256,7 +257,7 @@ def driver_career_summary(results: DataFrame, races: DataFrame, drivers: DataFra
 def driver_career_summary_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """One career line per driver: seasons, starts, wins, podiums, points, best finish, teams."""
     s = Sources(spark, source_dir)
-    return driver_career_summary(s.facts("results"), s.dimension("races"), s.dimension("drivers"))
+    return driver_career_summary(s.facts("results", "position", "points", "constructor_id"), s.dimension("races"), s.dimension("drivers"))
 
 
 def race_lap_time_stats(laps: DataFrame) -> DataFrame:
@@ -269,7 +270,7 @@ def race_lap_time_stats(laps: DataFrame) -> DataFrame:
 
 def race_lap_time_stats_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per race: timed laps, mean, exact median, fastest and slowest lap."""
-    return race_lap_time_stats(Sources(spark, source_dir).facts("lap_times"))
+    return race_lap_time_stats(Sources(spark, source_dir).facts("lap_times", "milliseconds"))
 
 
 def finish_status_trends(results: DataFrame, races: DataFrame) -> DataFrame:
@@ -285,7 +286,7 @@ def finish_status_trends(results: DataFrame, races: DataFrame) -> DataFrame:
 def finish_status_trends_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per season, shares of cars on the lead lap, laps down and not classified."""
     s = Sources(spark, source_dir)
-    return finish_status_trends(s.facts("results"), s.dimension("races"))
+    return finish_status_trends(s.facts("results", "position", "milliseconds"), s.dimension("races"))
 
 
 def constructor_points_share(results: DataFrame, races: DataFrame, constructors: DataFrame) -> DataFrame:
@@ -303,20 +304,21 @@ def constructor_points_share(results: DataFrame, races: DataFrame, constructors:
 def constructor_points_share_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each team's share of its season's points, with its rank by points."""
     s = Sources(spark, source_dir)
-    return constructor_points_share(s.facts("results"), s.dimension("races"), s.dimension("constructors"))
+    return constructor_points_share(s.facts("results", "constructor_id", "points"), s.dimension("races"), s.dimension("constructors"))
 
 
 # ---------------------------------------------------------------------------
 # Reference SQL over the delivered tables (see ``sql_common``).
 # ---------------------------------------------------------------------------
 
-def _prefix(*extra: str) -> str:
-    base = [current_facts_cte(n) for n in ("results", "pit_stops", "lap_times", "qualifying")]
+def _prefix(*extra: str, **columns: tuple) -> str:
+    """The current tables; ``columns`` names those of each fact table that the query uses beside its keys."""
+    base = [current_facts_cte(n, columns=columns.get(n, ())) for n in ("results", "pit_stops", "lap_times", "qualifying")]
     base += [latest_snapshot_cte(n) for n in ("races", "drivers", "circuits", "constructors")]
     return with_ctes(*base, *extra)
 
 
-SEASON_POINTS_PROGRESSION_SQL = _prefix() + (
+SEASON_POINTS_PROGRESSION_SQL = _prefix(results=("points",)) + (
     "SELECT f.resultId AS result_id, f.raceId AS race_id, f.driverId AS driver_id, r.year AS race_year, "
     "r.date AS race_date, CAST(row_number() OVER w AS INTEGER) AS season_race_number, "
     "sum(f.points) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cumulative_points "
@@ -326,7 +328,8 @@ SEASON_POINTS_PROGRESSION_SQL = _prefix() + (
 SEASON_CHAMPIONS_SQL = _prefix(
     "t AS (SELECT r.year AS race_year, f.driverId AS driver_id, sum(f.points) AS total_points, "
     "count(*) FILTER (WHERE f.position = 1) AS wins FROM current_results f JOIN latest_races r "
-    "ON f.raceId = r.raceId GROUP BY 1, 2)") + (
+    "ON f.raceId = r.raceId GROUP BY 1, 2)",
+    results=("points", "position")) + (
     f"SELECT t.race_year, t.driver_id, {DRIVER_NAME_SQL} AS driver_name, total_points, wins FROM "
     "(SELECT *, rank() OVER (PARTITION BY race_year ORDER BY total_points DESC, wins DESC) AS rk FROM t) t "
     "LEFT JOIN latest_drivers d ON t.driver_id = d.driverId WHERE rk = 1")
@@ -334,23 +337,26 @@ SEASON_CHAMPIONS_SQL = _prefix(
 CIRCUIT_WINNERS_SQL = _prefix(
     "w AS (SELECT r.circuitId AS circuit_id, c.name AS circuit_name, f.driverId AS driver_id, count(*) AS wins "
     "FROM current_results f JOIN latest_races r ON f.raceId = r.raceId JOIN latest_circuits c "
-    "ON r.circuitId = c.circuitId WHERE f.position = 1 GROUP BY 1, 2, 3)") + (
+    "ON r.circuitId = c.circuitId WHERE f.position = 1 GROUP BY 1, 2, 3)",
+    results=("position",)) + (
     f"SELECT circuit_id, circuit_name, driver_id, {DRIVER_NAME_SQL} AS driver_name, wins, "
     "CAST(rank() OVER (PARTITION BY circuit_id ORDER BY wins DESC) AS INTEGER) AS win_rank "
     "FROM w LEFT JOIN latest_drivers d ON w.driver_id = d.driverId")
 
-DRIVER_CIRCUIT_PERFORMANCE_SQL = _prefix() + (
+DRIVER_CIRCUIT_PERFORMANCE_SQL = _prefix(results=("points", "position_order", "position")) + (
     "SELECT f.driverId AS driver_id, r.circuitId AS circuit_id, count(*) AS starts, sum(f.points) AS total_points, "
     "avg(f.positionOrder) AS avg_finish_order, min(f.position) AS best_position "
     "FROM current_results f JOIN latest_races r ON f.raceId = r.raceId GROUP BY 1, 2")
 
-PIT_STOP_SUMMARY_SQL = _prefix(first_per_driver_cte("teams", "current_results", "resultId")) + (
+PIT_STOP_SUMMARY_SQL = _prefix(first_per_driver_cte("teams", "current_results", "resultId"),
+    pit_stops=("duration",), results=("constructor_id",)) + (
     "SELECT p.raceId AS race_id, t.constructorId AS constructor_id, count(*) AS stops, avg(ms) AS avg_stop_ms, "
     f"min(ms) AS fastest_stop_ms FROM (SELECT *, {pit_duration_ms_sql('duration')} AS ms FROM current_pit_stops) p "
     "JOIN teams t ON p.raceId = t.raceId AND p.driverId = t.driverId GROUP BY 1, 2")
 
 PIT_STRATEGY_OUTCOME_SQL = _prefix(
-    "stops AS (SELECT raceId, driverId, count(*) AS stop_count FROM current_pit_stops GROUP BY 1, 2)") + (
+    "stops AS (SELECT raceId, driverId, count(*) AS stop_count FROM current_pit_stops GROUP BY 1, 2)",
+    results=("points", "grid", "position_order", "position")) + (
     "SELECT r.year AS race_year, CAST(coalesce(s.stop_count, 0) AS INTEGER) AS stop_count, count(*) AS entries, "
     "avg(f.points) AS avg_points, avg(CASE WHEN f.grid > 0 THEN f.grid - f.positionOrder END) AS avg_positions_gained, "
     "avg(CASE WHEN f.position IS NOT NULL THEN 1.0 ELSE 0.0 END)::DOUBLE AS finish_rate "
@@ -358,12 +364,12 @@ PIT_STRATEGY_OUTCOME_SQL = _prefix(
     "ON f.raceId = s.raceId AND f.driverId = s.driverId "
     "WHERE f.raceId IN (SELECT raceId FROM current_pit_stops) GROUP BY 1, 2")
 
-FASTEST_LAPS_PER_RACE_SQL = _prefix() + (
+FASTEST_LAPS_PER_RACE_SQL = _prefix(lap_times=("milliseconds", "time")) + (
     "SELECT l.raceId AS race_id, l.driverId AS driver_id, l.lap, l.milliseconds, l.time FROM current_lap_times l "
     "JOIN (SELECT raceId, min(milliseconds) AS m FROM current_lap_times WHERE milliseconds IS NOT NULL GROUP BY 1) b "
     "ON l.raceId = b.raceId AND l.milliseconds = b.m")
 
-RACE_POSITION_CHANGES_SQL = _prefix() + (
+RACE_POSITION_CHANGES_SQL = _prefix(lap_times=("position",)) + (
     "SELECT raceId AS race_id, driverId AS driver_id, min(lap) AS first_lap, max(lap) AS last_lap, "
     "count(*) AS laps_completed, arg_min_null(position, lap) AS start_position, "
     "arg_max_null(position, lap) AS final_position, "
@@ -372,7 +378,8 @@ RACE_POSITION_CHANGES_SQL = _prefix() + (
 QUALIFYING_BEST_TIMES_SQL = _prefix(
     f"t AS (SELECT qualifyId, raceId, driverId, {lap_text_ms_sql('q1')} AS q1_ms, {lap_text_ms_sql('q2')} AS q2_ms, "
     f"{lap_text_ms_sql('q3')} AS q3_ms FROM current_qualifying)",
-    "b AS (SELECT *, least(q1_ms, q2_ms, q3_ms) AS best_ms FROM t)") + (
+    "b AS (SELECT *, least(q1_ms, q2_ms, q3_ms) AS best_ms FROM t)",
+    qualifying=("driver_id", "q1", "q2", "q3")) + (
     "SELECT qualifyId AS qualify_id, raceId AS race_id, driverId AS driver_id, q1_ms, q2_ms, q3_ms, best_ms, "
     "CASE WHEN q3_ms = best_ms THEN 'Q3' WHEN q2_ms = best_ms THEN 'Q2' WHEN q1_ms = best_ms THEN 'Q1' END "
     "AS best_session, CAST(best_ms - min(best_ms) OVER (PARTITION BY raceId) AS INTEGER) AS gap_to_pole_ms FROM b")
@@ -380,7 +387,8 @@ QUALIFYING_BEST_TIMES_SQL = _prefix(
 QUALIFYING_VS_FINISH_SQL = _prefix(
     first_per_driver_cte("q0", "current_qualifying", "qualifyId"),
     "q AS (SELECT raceId, driverId, position AS q_pos FROM q0 WHERE position IS NOT NULL)",
-    first_per_driver_cte("f", "current_results", "resultId")) + (
+    first_per_driver_cte("f", "current_results", "resultId"),
+    results=("position_order", "position"), qualifying=("driver_id", "position")) + (
     "SELECT f.driverId AS driver_id, count(*) AS races, avg(q_pos) AS avg_qualifying_position, "
     "avg(positionOrder) AS avg_finish_order, avg(q_pos - positionOrder) AS avg_places_gained, "
     "count(*) FILTER (WHERE q_pos = 1) AS poles, count(*) FILTER (WHERE q_pos = 1 AND position = 1) AS wins_from_pole "
@@ -389,7 +397,8 @@ QUALIFYING_VS_FINISH_SQL = _prefix(
 TEAMMATE_HEAD_TO_HEAD_SQL = _prefix(
     first_per_driver_cte("f1", "current_results", "resultId"),
     "e AS (SELECT f1.raceId, f1.driverId, f1.constructorId, f1.positionOrder, r.year FROM f1 JOIN latest_races r "
-    "ON f1.raceId = r.raceId)") + (
+    "ON f1.raceId = r.raceId)",
+    results=("constructor_id", "position_order")) + (
     "SELECT a.year AS race_year, a.constructorId AS constructor_id, a.driverId AS driver_a, b.driverId AS driver_b, "
     "count(*) AS races_together, count(*) FILTER (WHERE a.positionOrder < b.positionOrder) AS a_ahead, "
     "count(*) FILTER (WHERE b.positionOrder < a.positionOrder) AS b_ahead FROM e a JOIN e b "
@@ -400,11 +409,12 @@ DRIVER_CAREER_SUMMARY_SQL = _prefix(
     "count(*) AS starts, count(*) FILTER (WHERE f.position = 1) AS wins, "
     "count(*) FILTER (WHERE f.position BETWEEN 1 AND 3) AS podiums, sum(f.points) AS total_points, "
     "min(f.position) AS best_position, count(DISTINCT f.constructorId) AS teams "
-    "FROM current_results f JOIN latest_races r ON f.raceId = r.raceId GROUP BY 1)") + (
+    "FROM current_results f JOIN latest_races r ON f.raceId = r.raceId GROUP BY 1)",
+    results=("position", "points", "constructor_id")) + (
     f"SELECT c.driver_id, {DRIVER_NAME_SQL} AS driver_name, first_season, last_season, starts, wins, podiums, "
     "total_points, best_position, teams FROM c LEFT JOIN latest_drivers d ON c.driver_id = d.driverId")
 
-RACE_LAP_TIME_STATS_SQL = _prefix() + (
+RACE_LAP_TIME_STATS_SQL = _prefix(lap_times=("milliseconds",)) + (
     "SELECT raceId AS race_id, count(*) AS laps, avg(milliseconds) AS mean_ms, "
     "quantile_cont(CAST(milliseconds AS DOUBLE), 0.5) AS median_ms, min(milliseconds) AS min_ms, "
     "max(milliseconds) AS max_ms FROM current_lap_times WHERE milliseconds IS NOT NULL GROUP BY 1")
@@ -412,13 +422,15 @@ RACE_LAP_TIME_STATS_SQL = _prefix() + (
 FINISH_STATUS_TRENDS_SQL = _prefix(
     "o AS (SELECT r.year AS race_year, CASE WHEN f.position IS NULL THEN 'not_classified' "
     "WHEN f.milliseconds IS NOT NULL THEN 'lead_lap' ELSE 'laps_down' END AS outcome "
-    "FROM current_results f JOIN latest_races r ON f.raceId = r.raceId)") + (
+    "FROM current_results f JOIN latest_races r ON f.raceId = r.raceId)",
+    results=("position", "milliseconds")) + (
     "SELECT race_year, outcome, count(*) AS entries, "
     "count(*) / sum(count(*)) OVER (PARTITION BY race_year) AS share FROM o GROUP BY 1, 2")
 
 CONSTRUCTOR_POINTS_SHARE_SQL = _prefix(
     "p AS (SELECT r.year AS race_year, f.constructorId AS constructor_id, sum(f.points) AS points "
-    "FROM current_results f JOIN latest_races r ON f.raceId = r.raceId GROUP BY 1, 2)") + (
+    "FROM current_results f JOIN latest_races r ON f.raceId = r.raceId GROUP BY 1, 2)",
+    results=("constructor_id", "points")) + (
     "SELECT race_year, constructor_id, c.name AS team, points, sum(points) OVER (PARTITION BY race_year) "
     "AS season_points, CASE WHEN sum(points) OVER (PARTITION BY race_year) <> 0 THEN points / "
     "sum(points) OVER (PARTITION BY race_year) END AS share, "
@@ -450,7 +462,7 @@ def driver_lap_consistency(laps: DataFrame, pit_stops: DataFrame) -> DataFrame:
 def driver_lap_consistency_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Spread of each driver's clean-lap times in each race."""
     s = Sources(spark, source_dir)
-    return driver_lap_consistency(s.facts("lap_times"), s.facts("pit_stops"))
+    return driver_lap_consistency(s.facts("lap_times", "milliseconds"), s.facts("pit_stops", "lap"))
 
 
 def grid_to_finish_by_era(results: DataFrame, races: DataFrame) -> DataFrame:
@@ -466,7 +478,7 @@ def grid_to_finish_by_era(results: DataFrame, races: DataFrame) -> DataFrame:
 def grid_to_finish_by_era_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per decade and grid slot: entries, finishing order, places gained and finish rate."""
     s = Sources(spark, source_dir)
-    return grid_to_finish_by_era(s.facts("results"), s.dimension("races"))
+    return grid_to_finish_by_era(s.facts("results", "grid", "position_order", "position"), s.dimension("races"))
 
 
 def constructor_reliability(results: DataFrame, races: DataFrame, constructors: DataFrame) -> DataFrame:
@@ -483,7 +495,7 @@ def constructor_reliability(results: DataFrame, races: DataFrame, constructors:
 def constructor_reliability_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per season and team: entries, cars not classified and the classified share."""
     s = Sources(spark, source_dir)
-    return constructor_reliability(s.facts("results"), s.dimension("races"), s.dimension("constructors"))
+    return constructor_reliability(s.facts("results", "constructor_id", "position"), s.dimension("races"), s.dimension("constructors"))
 
 
 def pit_stop_time_by_circuit(pit_stops: DataFrame, races: DataFrame) -> DataFrame:
@@ -498,19 +510,20 @@ def pit_stop_time_by_circuit(pit_stops: DataFrame, races: DataFrame) -> DataFram
 def pit_stop_time_by_circuit_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per circuit and season: timed pit stops, their exact median and fastest duration."""
     s = Sources(spark, source_dir)
-    return pit_stop_time_by_circuit(s.facts("pit_stops"), s.dimension("races"))
+    return pit_stop_time_by_circuit(s.facts("pit_stops", "duration"), s.dimension("races"))
 
 
 DRIVER_LAP_CONSISTENCY_SQL = _prefix(
     "stop_laps AS (SELECT raceId, driverId, lap FROM current_pit_stops UNION "
-    "SELECT raceId, driverId, lap + 1 FROM current_pit_stops)") + (
+    "SELECT raceId, driverId, lap + 1 FROM current_pit_stops)",
+    lap_times=("milliseconds",), pit_stops=("lap",)) + (
     "SELECT l.raceId AS race_id, l.driverId AS driver_id, count(*) AS clean_laps, avg(l.milliseconds) AS mean_ms, "
     "stddev_samp(l.milliseconds) AS stddev_ms, stddev_samp(l.milliseconds) / avg(l.milliseconds) AS cv "
     "FROM current_lap_times l WHERE l.milliseconds IS NOT NULL AND l.lap > 1 AND NOT EXISTS "
     "(SELECT 1 FROM stop_laps s WHERE s.raceId = l.raceId AND s.driverId = l.driverId AND s.lap = l.lap) "
     "GROUP BY 1, 2")
 
-GRID_TO_FINISH_BY_ERA_SQL = _prefix() + (
+GRID_TO_FINISH_BY_ERA_SQL = _prefix(results=("grid", "position_order", "position")) + (
     "SELECT CAST(floor(r.year / 10) * 10 AS INTEGER) AS decade, f.grid, count(*) AS entries, "
     "avg(f.positionOrder) AS avg_finish_order, avg(f.grid - f.positionOrder) AS avg_places_gained, "
     "avg(CASE WHEN f.position IS NOT NULL THEN 1.0 ELSE 0.0 END)::DOUBLE AS finish_rate "
@@ -519,12 +532,13 @@ GRID_TO_FINISH_BY_ERA_SQL = _prefix() + (
 CONSTRUCTOR_RELIABILITY_SQL = _prefix(
     "t AS (SELECT r.year AS race_year, f.constructorId AS constructor_id, count(*) AS entries, "
     "count(*) FILTER (WHERE f.position IS NULL) AS not_classified FROM current_results f "
-    "JOIN latest_races r ON f.raceId = r.raceId GROUP BY 1, 2)") + (
+    "JOIN latest_races r ON f.raceId = r.raceId GROUP BY 1, 2)",
+    results=("constructor_id", "position")) + (
     "SELECT race_year, constructor_id, c.name AS team, entries, not_classified, "
     "1 - not_classified / entries AS classified_share FROM t "
     "LEFT JOIN latest_constructors c ON t.constructor_id = c.constructorId")
 
-PIT_STOP_TIME_BY_CIRCUIT_SQL = _prefix() + (
+PIT_STOP_TIME_BY_CIRCUIT_SQL = _prefix(pit_stops=("duration",)) + (
     "SELECT r.circuitId AS circuit_id, r.year AS race_year, count(*) AS stops, "
     "quantile_cont(CAST(ms AS DOUBLE), 0.5) AS median_stop_ms, min(ms) AS fastest_stop_ms "
     f"FROM (SELECT raceId, {pit_duration_ms_sql('duration')} AS ms FROM current_pit_stops) p "

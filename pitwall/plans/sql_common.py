@@ -9,16 +9,19 @@ of a fact table, and the newest snapshot of a dimension.
 
 from __future__ import annotations
 
-from pitwall.sources.feeds import FEEDS
+from pitwall.sources.feeds import FEEDS, key_columns
 
 
-def _order_list(feed_name: str, exclude: tuple = ("file_date",), processed: bool = False) -> str:
-    """ORDER BY list matching ``row_order``: every column in schema order, NULLs first."""
+def _order_list(feed_name: str, exclude: tuple = ("file_date",), processed: bool = False,
+                only: set | None = None) -> str:
+    """ORDER BY list matching ``row_order``: every column (or those in ``only``) in schema order, NULLs first."""
     feed = FEEDS[feed_name]
     parts = []
     for field in feed.delivered_schema.fields:
         if field.name in exclude or (processed and field.name in feed.dropped):
             continue
+        if only is not None and feed.renames.get(field.name, field.name) not in only:
+            continue
         if field.dataType.typeName() == "struct":
             parts += [f"{field.name}.{sub.name} ASC NULLS FIRST" for sub in field.dataType.fields]
         else:
@@ -36,12 +39,16 @@ def latest_snapshot_cte(feed_name: str, as_of: str | None = None) -> str:
             f"WHERE file_date = (SELECT max(file_date) FROM {feed_name}{bound})) WHERE rn = 1)")
 
 
-def current_facts_cte(feed_name: str, as_of: str | None = None) -> str:
-    """CTE ``current_<feed>``: each merge key's row from its latest delivery, camelCase columns."""
+def current_facts_cte(feed_name: str, as_of: str | None = None, columns: tuple | None = None) -> str:
+    """CTE ``current_<feed>``: each merge key's row from its latest delivery, camelCase columns.
+
+    ``columns`` are the processed columns that the query uses, as ``current_facts`` takes them.
+    """
     feed = FEEDS[feed_name]
     bound = f" AND file_date <= '{as_of}'" if as_of else ""
     not_null = " AND ".join(f"{c} IS NOT NULL" for c in feed.id_columns)
-    order = _order_list(feed_name, processed=True)
+    order = _order_list(feed_name, processed=True,
+                        only=None if columns is None else {*columns, *key_columns(feed_name)})
     inv = {v: k for k, v in feed.renames.items()}
     merge = ", ".join(inv.get(k, k) for k in feed.merge_keys)
     accepted = f"(SELECT * FROM {feed_name} WHERE {not_null}{bound})"
@@ -73,7 +80,9 @@ SCORED_CTE = (
     "WHERE f.position BETWEEN 1 AND 10)"
 )
 
-SCORED_SQL_PREFIX = with_ctes(current_facts_cte("results"), latest_snapshot_cte("races"),
+SCORED_RESULT_COLUMNS = ("constructor_id", "position", "points")
+
+SCORED_SQL_PREFIX = with_ctes(current_facts_cte("results", columns=SCORED_RESULT_COLUMNS), latest_snapshot_cte("races"),
                               latest_snapshot_cte("drivers"), latest_snapshot_cte("constructors"), SCORED_CTE)
 
 RACE_RESULTS_CTE = (

@@ -168,6 +168,14 @@ QUALIFYING = Feed(
 )
 
 FEEDS = {f.name: f for f in (CIRCUITS, RACES, CONSTRUCTORS, DRIVERS, RESULTS, PIT_STOPS, LAP_TIMES, QUALIFYING)}
+
+
+def key_columns(name: str) -> tuple:
+    """Processed names of the columns that identify a fact row or may not be NULL in it."""
+    feed = FEEDS[name]
+    return tuple(dict.fromkeys([*feed.merge_keys, *(feed.renames.get(c, c) for c in feed.id_columns)]))
+
+
 SNAPSHOT_FEEDS = ("circuits", "races", "constructors", "drivers")
 FACT_FEEDS = ("results", "pit_stops", "lap_times", "qualifying")
 

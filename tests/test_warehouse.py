@@ -47,3 +47,16 @@ def test_only_needed_columns_are_read(spark, warehouse):
         "race_id", "driver_id", "constructor_id", "position"}
     counts = audits.load_audit_counts_job(spark, warehouse)
     assert all(columns_read(counts, name) == {"race_id"} for name, feed in FEEDS.items() if not feed.snapshot)
+
+
+def delivered_columns(df, table: str) -> set:
+    """Columns that the plan reads from one delivered table, over all its scans."""
+    scans = re.findall(r"Location: \S+ \[[^]]*/(\w+)\.parquet\].*?ReadSchema: struct<(.*?)>\n", _plan(df), re.DOTALL)
+    return {field.split(":")[0] for name, fields in scans if name == table for field in fields.split(",") if field}
+
+
+def test_folding_the_history_reads_only_needed_columns(spark, small_dir):
+    assert delivered_columns(rs.race_lap_time_stats_job(spark, small_dir), "lap_times") == {
+        "raceId", "driverId", "lap", "milliseconds", "file_date"}
+    assert delivered_columns(dominance.dominant_drivers_job(spark, small_dir), "results") == {
+        "resultId", "raceId", "driverId", "constructorId", "position", "points", "file_date"}
