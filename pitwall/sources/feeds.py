@@ -9,49 +9,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql.types import (
-    BooleanType,
-    DataType,
-    DateType,
-    DoubleType,
-    IntegerType,
-    LongType,
-    StringType,
-    StructField,
-    StructType,
-    TimestampType,
-)
-
-_TYPES = {"BIGINT": LongType(), "INT": IntegerType(), "DOUBLE": DoubleType(), "STRING": StringType(),
-          "DATE": DateType(), "TIMESTAMP": TimestampType(), "BOOLEAN": BooleanType()}
-
-
-def _split_top_level(text: str) -> list:
-    parts, depth, start = [], 0, 0
-    for i, ch in enumerate(text):
-        depth += ch == "<"
-        depth -= ch == ">"
-        if ch == "," and depth == 0:
-            parts.append(text[start:i])
-            start = i + 1
-    parts.append(text[start:])
-    return [p.strip() for p in parts if p.strip()]
+from pyspark.sql.types import DataType, DateType, DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
+LONG, INT, DOUBLE, TEXT, DATE = LongType(), IntegerType(), DoubleType(), StringType(), DateType()
 
-def column_type(text: str) -> DataType:
-    """Type of a column declaration such as ``BIGINT`` or ``STRUCT<forename: STRING, surname: STRING>``."""
-    text = text.strip()
-    if text.upper().startswith("STRUCT<"):
-        inner = text[text.index("<") + 1:text.rindex(">")]
-        return StructType([StructField(n.strip(), column_type(t))
-                           for n, t in (p.split(":", 1) for p in _split_top_level(inner))])
-    return _TYPES[text.upper()]
 
-
-def schema_of(columns: str) -> StructType:
-    """Schema of a ``name TYPE, ...`` column list, without needing a session."""
-    return StructType([StructField(p.split(None, 1)[0], column_type(p.split(None, 1)[1]))
-                       for p in _split_top_level(columns)])
+def columns(**types: DataType) -> StructType:
+    """A schema of nullable columns in the order given."""
+    return StructType([StructField(name, kind) for name, kind in types.items()])
 
 
 @dataclass(frozen=True)
@@ -59,7 +24,7 @@ class Feed:
     """How one feed is delivered, typed, renamed and stored."""
 
     name: str
-    raw_ddl: str  # delivered columns, without file_date, in file order
+    raw_schema: StructType  # delivered columns, without file_date, in file order
     raw_format: str  # csv_header, json_lines, json_array, csv_folder, json_array_folder
     renames: dict = field(default_factory=dict)  # delivered name -> processed name
     dropped: tuple = ()  # delivered columns the processed table leaves out
@@ -67,20 +32,16 @@ class Feed:
     merge_keys: tuple = ()  # processed merge keys; empty for snapshot feeds
     snapshot: bool = False
 
-    @property
-    def raw_schema(self) -> StructType:
-        return schema_of(self.raw_ddl)
-
     @property
     def delivered_schema(self) -> StructType:
         """Schema of the delivered table: raw columns plus ``file_date``."""
-        return schema_of(self.raw_ddl + ", file_date STRING")
+        return StructType([*self.raw_schema.fields, StructField("file_date", TEXT)])
 
 
 CIRCUITS = Feed(
     name="circuits",
-    raw_ddl="circuitId BIGINT, circuitRef STRING, name STRING, location STRING, country STRING, "
-    "lat DOUBLE, lng DOUBLE, alt DOUBLE, url STRING",
+    raw_schema=columns(circuitId=LONG, circuitRef=TEXT, name=TEXT, location=TEXT, country=TEXT, lat=DOUBLE,
+                       lng=DOUBLE, alt=DOUBLE, url=TEXT),
     raw_format="csv_header",
     renames={"circuitId": "circuit_id", "circuitRef": "circuit_ref", "lat": "latitude",
              "lng": "longitude", "alt": "altitude"},
@@ -91,8 +52,8 @@ CIRCUITS = Feed(
 
 RACES = Feed(
     name="races",
-    raw_ddl="raceId BIGINT, year INT, round INT, circuitId BIGINT, name STRING, date DATE, "
-    "time STRING, url STRING",
+    raw_schema=columns(raceId=LONG, year=INT, round=INT, circuitId=LONG, name=TEXT, date=DATE, time=TEXT,
+                       url=TEXT),
     raw_format="csv_header",
     renames={"raceId": "race_id", "year": "race_year", "circuitId": "circuit_id"},
     dropped=("date", "time", "url"),
@@ -102,7 +63,7 @@ RACES = Feed(
 
 CONSTRUCTORS = Feed(
     name="constructors",
-    raw_ddl="constructorId BIGINT, constructorRef STRING, name STRING, nationality STRING, url STRING",
+    raw_schema=columns(constructorId=LONG, constructorRef=TEXT, name=TEXT, nationality=TEXT, url=TEXT),
     raw_format="json_lines",
     renames={"constructorId": "constructor_id", "constructorRef": "constructor_ref"},
     dropped=("url",),
@@ -112,8 +73,8 @@ CONSTRUCTORS = Feed(
 
 DRIVERS = Feed(
     name="drivers",
-    raw_ddl="driverId BIGINT, driverRef STRING, number INT, code STRING, "
-    "name STRUCT<forename: STRING, surname: STRING>, dob DATE, nationality STRING, url STRING",
+    raw_schema=columns(driverId=LONG, driverRef=TEXT, number=INT, code=TEXT, name=columns(forename=TEXT,
+                       surname=TEXT), dob=DATE, nationality=TEXT, url=TEXT),
     raw_format="json_lines",
     renames={"driverId": "driver_id", "driverRef": "driver_ref"},
     dropped=("url",),
@@ -123,10 +84,10 @@ DRIVERS = Feed(
 
 RESULTS = Feed(
     name="results",
-    raw_ddl="resultId BIGINT, raceId BIGINT, driverId BIGINT, constructorId BIGINT, number INT, "
-    "grid INT, position INT, positionText STRING, positionOrder INT, points DOUBLE, laps INT, "
-    "time STRING, milliseconds INT, fastestLap INT, rank INT, fastestLapTime STRING, "
-    "fastestLapSpeed DOUBLE, statusId INT",
+    raw_schema=columns(resultId=LONG, raceId=LONG, driverId=LONG, constructorId=LONG, number=INT, grid=INT,
+                       position=INT, positionText=TEXT, positionOrder=INT, points=DOUBLE, laps=INT, time=TEXT,
+                       milliseconds=INT, fastestLap=INT, rank=INT, fastestLapTime=TEXT,
+                       fastestLapSpeed=DOUBLE, statusId=INT),
     raw_format="json_lines",
     renames={"resultId": "result_id", "raceId": "race_id", "driverId": "driver_id",
              "constructorId": "constructor_id", "positionText": "position_text",
@@ -139,8 +100,8 @@ RESULTS = Feed(
 
 PIT_STOPS = Feed(
     name="pit_stops",
-    raw_ddl="raceId BIGINT, driverId BIGINT, stop INT, lap INT, time STRING, duration STRING, "
-    "milliseconds INT",
+    raw_schema=columns(raceId=LONG, driverId=LONG, stop=INT, lap=INT, time=TEXT, duration=TEXT,
+                       milliseconds=INT),
     raw_format="json_array",
     renames={"raceId": "race_id", "driverId": "driver_id"},
     id_columns=("raceId", "driverId", "stop"),
@@ -149,7 +110,7 @@ PIT_STOPS = Feed(
 
 LAP_TIMES = Feed(
     name="lap_times",
-    raw_ddl="raceId BIGINT, driverId BIGINT, lap INT, position INT, time STRING, milliseconds INT",
+    raw_schema=columns(raceId=LONG, driverId=LONG, lap=INT, position=INT, time=TEXT, milliseconds=INT),
     raw_format="csv_folder",
     renames={"raceId": "race_id", "driverId": "driver_id"},
     id_columns=("raceId", "driverId", "lap"),
@@ -158,8 +119,8 @@ LAP_TIMES = Feed(
 
 QUALIFYING = Feed(
     name="qualifying",
-    raw_ddl="qualifyId BIGINT, raceId BIGINT, driverId BIGINT, constructorId BIGINT, number INT, "
-    "position INT, q1 STRING, q2 STRING, q3 STRING",
+    raw_schema=columns(qualifyId=LONG, raceId=LONG, driverId=LONG, constructorId=LONG, number=INT,
+                       position=INT, q1=TEXT, q2=TEXT, q3=TEXT),
     raw_format="json_array_folder",
     renames={"qualifyId": "qualify_id", "raceId": "race_id", "driverId": "driver_id",
              "constructorId": "constructor_id"},
