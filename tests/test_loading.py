@@ -153,3 +153,15 @@ def test_replay_resumes_after_a_stop_between_or_inside_deliveries(spark, few_del
         assert _same(*stored)
         if name in FACT_FEEDS:
             assert _same(stored[0], current_facts(name, read_feed(spark, few_deliveries, name)).drop("ingestion_date"))
+
+
+def test_replay_opens_and_counts_each_feed_once(spark, small_dir, monkeypatch):
+    opened, open_feed = [], loading.delivered_feed
+    monkeypatch.setattr(loading, "delivered_feed", lambda s, source, name, raw: opened.append(name) or open_feed(s, source, name, raw))
+    report = loading.replay_deliveries(spark, small_dir, new_work_dir(spark, "t"), stop_after=2).collect()
+    assert sorted(opened) == sorted(FEEDS) and len(report) == 16
+    results = read_feed(spark, small_dir, "results")
+    for r in report:
+        if r.feed == "results":
+            assert r.rows_read == results.where(F.col("file_date") == r.file_date).count()
+            assert r.rows_stored == current_facts("results", results, r.file_date).count()

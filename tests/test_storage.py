@@ -98,3 +98,11 @@ def test_a_changed_status_is_a_correction(spark, small_dir):
     later = first.withColumns({"statusId": F.col("statusId") + 1, "file_date": F.lit("2030-01-06")})
     assert result_corrections(first.union(later)).count() == 1
     assert result_corrections(first.union(later.withColumn("statusId", F.col("statusId") - 1))).count() == 0
+
+
+def test_a_merge_uses_the_partitions_it_is_told(spark):
+    path = new_work_dir(spark, "test-told")
+    rows = lambda *r: spark.createDataFrame(r, "id long, day int, part long")
+    upsert_latest(spark, rows((1, 1, 0), (2, 1, 1)), path, ["id"], "part", "day")
+    upsert_latest(spark, rows((2, 2, 1), (3, 2, 1)), path, ["id"], "part", "day", touched=[1])
+    assert {tuple(r) for r in read_stored(spark, path).collect()} == {(1, 1, 0), (2, 2, 1), (3, 2, 1)}
