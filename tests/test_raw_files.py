@@ -95,3 +95,16 @@ def test_multiset_difference_counts_copies(spark):
     read = spark.createDataFrame([(1, "a"), (2, None), (3, "c")], "k BIGINT, v STRING")
     row = rf.multiset_difference(written, read).first()
     assert (row.rows_written, row.rows_read, row.rows_differing) == (3, 3, 2)
+
+
+def test_equal_sides_are_compared_without_shuffling_rows(spark, capsys):
+    from pitwall.plans.raw_files import multiset_difference
+
+    # Made-up rows for the test, with a NULL, an empty text and a repeated row.
+    rows = lambda *r: spark.createDataFrame(r, "id long, text string")
+    left = rows((1, None), (2, ""), (2, ""), (3, "a"))
+    same = multiset_difference(left, rows((3, "a"), (2, ""), (1, None), (2, "")))
+    same.explain()
+    assert "hashpartitioning" not in capsys.readouterr().out
+    assert tuple(same.first()) == (4, 4, 0)
+    assert tuple(multiset_difference(left, rows((1, ""), (2, ""), (3, "a"))).first()) == (4, 3, 3)
