@@ -3,9 +3,9 @@
 Each micro-batch merges its lap rows into a keyed lap table (race, driver,
 lap), newest delivery first and, within one delivery, the row with the
 smallest values, so late laps update their race and rows split over batches
-give the same table in any order. The summaries of the (race, driver) pairs
-the batch touched are then recomputed from their stored laps and merged into
-the positions table. The lap table is the stream's state: it lives in shared
+give the same table in any order. The summaries in the race-id folders that
+the batch touched are then recomputed from their stored laps and replace those
+folders of the positions table. The lap table is the stream's state: it lives in shared
 storage, so it survives restarts, and every step runs inside Spark's engine.
 """
 
@@ -15,9 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pitwall.operators.storage import read_stored, upsert, upsert_latest
-from pitwall.plans.ingest import current_facts, race_bucket
-from pitwall.session import materialize
+from pitwall.operators.storage import read_stored, replace_partitions, upsert_latest
+from pitwall.plans.ingest import contents, current_facts, race_bucket
 from pitwall.streaming.deliveries import for_each_delivery
 
 LAP_KEYS = ["race_id", "driver_id", "lap"]
@@ -42,18 +41,15 @@ def positions_path(warehouse: str) -> str:
 
 def apply_laps_batch(spark: SparkSession, batch: DataFrame, warehouse: str) -> None:
     """Merge one micro-batch of lap deliveries and refresh the touched positions."""
-    laps = materialize(current_facts("lap_times", batch).select(*LAP_KEYS, *LAP_VALUES, "file_date")
-                       .withColumn("race_bucket", race_bucket()), spark, "live-laps")
-    upsert_latest(spark, laps, laps_path(warehouse), LAP_KEYS, "race_bucket", "file_date", LAP_VALUES)
-    touched = laps.select("race_id", "driver_id", "race_bucket").distinct()
-    # One value per touched race-id range: bounded by the number of ranges.
-    buckets = [r[0] for r in touched.select("race_bucket").distinct().collect()]
-    if not buckets:
+    held = contents("lap_times", batch)
+    if not held.buckets:
         return
-    stored = read_stored(spark, laps_path(warehouse)).filter(F.col("race_bucket").isin(buckets))
-    refreshed = lap_positions_batch(stored.join(touched.drop("race_bucket"), ["race_id", "driver_id"], "left_semi"))
-    upsert(spark, refreshed.withColumn("race_bucket", race_bucket()), positions_path(warehouse),
-           ["race_id", "driver_id"], "race_bucket")
+    laps = current_facts("lap_times", batch, columns=(*LAP_VALUES, "file_date"), foldered=True)
+    upsert_latest(spark, laps, laps_path(warehouse), LAP_KEYS, "race_bucket", "file_date", LAP_VALUES, held.buckets)
+    # Whole folders are summed up again: their laps lie together, so little is left to shuffle.
+    stored = read_stored(spark, laps_path(warehouse)).filter(F.col("race_bucket").isin(held.buckets))
+    refreshed = lap_positions_batch(stored).withColumn("race_bucket", race_bucket()).repartition("race_bucket")
+    replace_partitions(refreshed, positions_path(warehouse), "race_bucket")
 
 
 def start_lap_positions(spark: SparkSession, landing: str, warehouse: str, checkpoint: str,

@@ -77,3 +77,10 @@ def test_a_delivery_is_applied_whole_and_only_once_finished(spark, small_dir):
     assert [p["numInputRows"] for p in query.recentProgress if p["numInputRows"]] == [1]
     got = results.read_stream_results(spark, f"{work}/w").drop("ingestion_date")
     assert _same(got, Sources(spark, small_dir).facts("results").drop("ingestion_date"))
+
+
+def test_current_laps_by_folder_take_one_shuffle(spark, small_dir, capsys):
+    from pitwall.plans.ingest import current_facts
+
+    current_facts("lap_times", read_feed(spark, small_dir, "lap_times"), columns=("position",), foldered=True).explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
