@@ -14,9 +14,9 @@ from pitwall.operators.storage import read_stored, replace_table
 from pitwall.plans import marts
 from pitwall.plans.ingest import current_table, dedupe_delivery, delivered_or_none
 from pitwall.plans.sql_common import current_facts_cte, latest_snapshot_cte, with_ctes
-from pitwall.session import new_work_dir
+from pitwall.session import materialize, new_work_dir
 from pitwall.sources.feeds import FACT_FEEDS, FEEDS
-from pitwall.sources.tables import latest_snapshot, read_feed
+from pitwall.sources.tables import latest_delivery_date, latest_snapshot, read_feed
 
 
 def load_audit_counts(facts: dict) -> DataFrame:
@@ -61,6 +61,30 @@ _REFERENCES = {"raceId": ("races", "raceId"), "driverId": ("drivers", "driverId"
                "constructorId": ("constructors", "constructorId")}
 
 
+def rows_matching(rows: DataFrame, values: DataFrame) -> DataFrame:
+    """The rows whose values in the columns of ``values`` occur there, NULL being equal to NULL.
+
+    The values are stored first. Spark then knows their size, and where they are few it sends them to the rows
+    instead of shuffling both sides.
+    """
+    stored = materialize(values, rows.sparkSession, "matched-values")
+    return rows.join(stored, [rows[c].eqNullSafe(stored[c]) for c in values.columns], "left_semi")
+
+
+def unknown_references(spark: SparkSession, source_dir: str, rows: DataFrame, file_date: str) -> DataFrame:
+    """The distinct reference columns of ``rows`` in which an id is missing from its latest snapshot by ``file_date``."""
+    columns = [c for c in _REFERENCES if c in rows.columns]
+    checked, unknown = rows.select(*columns).distinct(), F.lit(False)
+    for column in columns:
+        dim, dim_key = _REFERENCES[column]
+        delivered = read_feed(spark, source_dir, dim)
+        known = (delivered.filter(F.col("file_date") == latest_delivery_date(delivered, file_date))
+                 .select(F.col(dim_key).alias(f"__known_{column}")).distinct())
+        checked = checked.join(known, F.col(column) == F.col(f"__known_{column}"), "left")
+        unknown = unknown | (F.col(column).isNotNull() & F.col(f"__known_{column}").isNull())
+    return checked.filter(unknown).select(*columns)
+
+
 def delivery_issues(spark: SparkSession, source_dir: str, file_date: str) -> dict:
     """Per feed, the delivery's rows that have an issue: ``issue`` and ``extra_rows``.
 
@@ -70,6 +94,9 @@ def delivery_issues(spark: SparkSession, source_dir: str, file_date: str) -> dic
     row of a key with several, the first (in value order) carrying 0. Copies and
     keys are counted with aggregations that combine on the map side, so a row
     or key repeated a million times is never gathered in one task.
+
+    Of the whole delivery only the keys are shuffled. Copies and conflicts share
+    their key, so whole rows are compared only where several rows hold a key.
     """
     out = {}
     for name, feed in FEEDS.items():
@@ -78,7 +105,9 @@ def delivery_issues(spark: SparkSession, source_dir: str, file_date: str) -> dic
         keys = list(feed.id_columns)
         columns = rows.columns
         null_key = rows.filter(any_null(keys)).withColumns({"issue": F.lit("null_key"), "extra_rows": F.lit(1)})
-        copies = rows.groupBy(*columns).agg(F.count(F.lit(1)).alias("__copies"))
+        shared_keys = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("__rows")).filter(F.col("__rows") > 1).select(*keys)
+        sharing = materialize(rows_matching(rows, shared_keys), spark, "rows-sharing-keys")
+        copies = sharing.groupBy(*columns).agg(F.count(F.lit(1)).alias("__copies"))
         repeated = (copies.filter(F.col("__copies") > 1)
                     .withColumns({"issue": F.lit("repeated_row"), "extra_rows": F.col("__copies") - 1})
                     .drop("__copies"))
@@ -93,17 +122,7 @@ def delivery_issues(spark: SparkSession, source_dir: str, file_date: str) -> dic
                        .withColumn("issue", F.lit("conflicting_key")))
         parts = [null_key, repeated, conflicting]
         if not feed.snapshot:
-            unknown = F.lit(False)
-            checked = rows
-            for column, (dim, dim_key) in _REFERENCES.items():
-                if column not in rows.columns:
-                    continue
-                known = (latest_snapshot(read_feed(spark, source_dir, dim), dim_key, file_date)
-                         .select(F.col(dim_key).alias(f"__known_{column}"), F.lit(True).alias(f"__has_{column}"))
-                         .distinct())
-                checked = checked.join(known, checked[column] == known[f"__known_{column}"], "left")
-                unknown = unknown | (F.col(column).isNotNull() & F.col(f"__has_{column}").isNull())
-            parts.append(checked.filter(unknown).select(rows.columns)
+            parts.append(rows_matching(rows, unknown_references(spark, source_dir, rows, file_date))
                          .withColumns({"issue": F.lit("unknown_reference"), "extra_rows": F.lit(1)}))
         flagged = parts[0].select(*columns, "issue", F.col("extra_rows").cast("bigint"))
         for p in parts[1:]:
