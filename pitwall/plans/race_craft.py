@@ -76,22 +76,25 @@ def stint_pace_loss(laps: DataFrame, pit_stops: DataFrame, pace_percent: int = P
     Clean laps are timed and not the first, a stop lap or the lap after one. Of these, laps within ``pace_percent``
     of the driver's fastest count. The loss is the slope of time over lap number, NULL for a single lap.
     """
-    stops = stop_laps(pit_stops).groupBy("race_id", "driver_id").agg(F.collect_list("lap").alias("stops"))
-    rows = (laps.join(pit_stops.select("race_id").distinct(), "race_id", "left_semi").join(stops, ["race_id", "driver_id"], "left")
-            .withColumn("stops", F.coalesce("stops", F.array().cast("array<int>"))))
-    clean = rows.filter(F.col("milliseconds").isNotNull() & (F.col("lap") != 1)
-                        & ~F.array_contains("stops", F.col("lap")) & ~F.array_contains("stops", F.col("lap") - 1))
+    # One row per race with stops: its drivers' stop laps. Laps are looked up by race, the column that they are dealt by.
+    stops = (pit_stops.groupBy("race_id", "driver_id").agg(F.collect_set("lap").alias("stops"))
+             .groupBy("race_id").agg(F.map_from_entries(F.collect_list(F.struct("driver_id", "stops"))).alias("stops")))
+    own_stops = F.coalesce(F.element_at("stops", F.col("driver_id")), F.array().cast("array<int>"))
+    clean = (laps.filter(F.col("milliseconds").isNotNull() & (F.col("lap") != 1)).join(stops.hint("shuffle_hash"), "race_id")
+             .withColumn("stops", own_stops)
+             .filter(~F.array_contains("stops", F.col("lap")) & ~F.array_contains("stops", F.col("lap") - 1))
+             .select("race_id", "driver_id", "lap", "milliseconds",
+                     (1 + F.size(F.filter("stops", lambda stop: stop < F.col("lap")))).alias("stint")))
     fastest = F.min("milliseconds").over(Window.partitionBy("race_id", "driver_id"))
     return (clean.withColumn("fastest", fastest).filter(F.col("milliseconds").cast("bigint") * 100 <= F.col("fastest").cast("bigint") * pace_percent)
-            .withColumn("stint", 1 + F.size(F.filter("stops", lambda stop: stop < F.col("lap"))))
             .groupBy("race_id", "driver_id", "stint")
             .agg(F.count(F.lit(1)).alias("laps"), F.avg("milliseconds").alias("mean_ms"),
                  F.regr_slope("milliseconds", "lap").alias("loss_ms_per_lap")))
 
 
-def _laps_and_stops(spark: SparkSession, source_dir: str) -> tuple:
-    return (current_table(spark, source_dir, "lap_times", ("position", "milliseconds")),
-            current_table(spark, source_dir, "pit_stops", ("lap",)))
+def _laps_and_stops(spark: SparkSession, source_dir: str, by_race: bool = False) -> tuple:
+    return (current_table(spark, source_dir, "lap_times", ("position", "milliseconds"), by_race),
+            current_table(spark, source_dir, "pit_stops", ("lap",), by_race))
 
 
 def undercut_outcomes_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -106,7 +109,7 @@ def overtakes_by_circuit_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def stint_pace_loss_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Pace lost per lap in every stint of every timed race with stops."""
-    return stint_pace_loss(*_laps_and_stops(spark, source_dir))
+    return stint_pace_loss(*_laps_and_stops(spark, source_dir, by_race=True))
 
 
 # Reference SQL over the delivered tables (see ``sql_common``), by plain pairs of drivers.
