@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitwall.operators.dedupe import keep_first
+from pitwall.plans.ingest import current_table
 from pitwall.plans.racing_stats import Sources
 from pitwall.session import materialize
 
@@ -124,35 +125,34 @@ def era_adjusted_driver_strength(results: DataFrame, races: DataFrame, reg: floa
     """
     from pitwall.plans.estimates import teammate_network_components
 
-    duels = teammate_duels(results, races)
+    spark = results.sparkSession
+    # Fitting reads its input many times, so results, duels and coded duels are each computed once and stored.
+    results = materialize(results.select("result_id", "race_id", "driver_id", "constructor_id", "position_order"), spark, "strength-results")
+    duels = materialize(teammate_duels(results, races), spark, "duels")
     both = (duels.select(F.col("winner").alias("first"), F.col("loser").alias("second"), F.lit(1.0).alias("label"))
             .unionByName(duels.select(F.col("loser").alias("first"), F.col("winner").alias("second"),
                                       F.lit(0.0).alias("label"))))
-    drivers = both.select(F.col("first").cast("string").alias("driver")).distinct()
+    counts = both.groupBy(F.col("first").alias("driver_id")).agg(F.count(F.lit(1)).alias("comparisons"))
+    drivers = counts.select("driver_id", F.col("driver_id").cast("string").alias("driver"))
     indexer = StringIndexer(inputCol="driver", outputCol="idx", stringOrderType="alphabetAsc").fit(drivers)
-    mapping = indexer.transform(drivers)
-    coded = (both.join(mapping.select(F.col("driver").alias("f"), F.col("idx").alias("first_idx")),
-                       F.col("first").cast("string") == F.col("f"))
-             .join(mapping.select(F.col("driver").alias("s"), F.col("idx").alias("second_idx")),
-                   F.col("second").cast("string") == F.col("s")))
+    mapping = materialize(indexer.transform(drivers), spark, "driver-index")
+    coded = (both.join(mapping.select(F.col("driver_id").alias("first"), F.col("idx").alias("first_idx")), "first")
+             .join(mapping.select(F.col("driver_id").alias("second"), F.col("idx").alias("second_idx")), "second")
+             .select("first_idx", "second_idx", "label"))
     encoder = OneHotEncoder(inputCols=["first_idx", "second_idx"], outputCols=["first_vec", "second_vec"],
                             dropLast=False)
     assembler = VectorAssembler(inputCols=["first_vec", "second_vec"], outputCol="features")
     lr = LogisticRegression(labelCol="label", featuresCol="features", fitIntercept=False, regParam=reg,
                             elasticNetParam=0.0, maxIter=200)
-    model = Pipeline(stages=[encoder, assembler, lr]).fit(coded)
-    weights = model.stages[-1].coefficients.toArray().tolist()
-    n = len(weights) // 2
-    # One coefficient pair per driver: the model's size is the number of drivers.
-    spark = results.sparkSession
-    strengths = spark.createDataFrame([(float(i), (weights[i] - weights[n + i]) / 2.0) for i in range(n)],
-                                      "idx DOUBLE, raw_strength DOUBLE")
-    counts = duels.select(F.col("winner").alias("driver_id")).unionByName(
-        duels.select(F.col("loser").alias("driver_id"))).groupBy("driver_id").agg(
-        F.count(F.lit(1)).alias("comparisons"))
+    model = Pipeline(stages=[encoder, assembler, lr]).fit(materialize(coded, spark, "coded-duels"))
+    # Log odds of each driver against the driver with index 0, from both sides. Half their difference is the driver's
+    # strength up to a constant, which centring removes.
+    sides = (mapping.select("driver_id", F.col("idx").alias("first_idx"), F.lit(0.0).alias("second_idx"), F.lit(0.5).alias("side"))
+             .unionByName(mapping.select("driver_id", F.lit(0.0).alias("first_idx"), F.col("idx").alias("second_idx"), F.lit(-0.5).alias("side"))))
+    strengths = (model.transform(sides).groupBy("driver_id")
+                 .agg(F.sum(F.col("side") * vector_to_array("rawPrediction")[1]).alias("raw_strength")))
     components = teammate_network_components(results, races)
-    rated = (mapping.join(strengths, "idx").select(F.col("driver").cast("bigint").alias("driver_id"), "raw_strength")
-             .join(components.select("driver_id", "component_id"), "driver_id"))
+    rated = materialize(strengths.join(components.select("driver_id", "component_id"), "driver_id"), spark, "strengths")
     centre = rated.groupBy("component_id").agg(F.avg("raw_strength").alias("centre"))
     return (rated.join(centre, "component_id").join(counts, "driver_id")
             .select("driver_id", "component_id", (F.col("raw_strength") - F.col("centre")).alias("strength"),
@@ -162,7 +162,8 @@ def era_adjusted_driver_strength(results: DataFrame, races: DataFrame, reg: floa
 def era_adjusted_driver_strength_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Driver strength net of car and era from teammate duels."""
     s = Sources(spark, source_dir)
-    return era_adjusted_driver_strength(s.facts("results", "constructor_id", "position_order"), s.dimension("races"))
+    results = current_table(spark, source_dir, "results", ("constructor_id", "position_order"), by_race=True)
+    return era_adjusted_driver_strength(results, s.dimension("races"))
 
 
 # ---------------------------------------------------------------------------

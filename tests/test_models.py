@@ -85,6 +85,12 @@ def test_strength_orders_a_dominant_teammate_first(spark):
     assert got[1] > got[2] > got[3]
 
 
+def test_strength_reads_the_delivered_results_once(spark, small_dir):
+    rated = models.era_adjusted_driver_strength_job(spark, small_dir)
+    assert rated.count() > 0
+    assert not any("results.parquet" in file for file in rated.inputFiles())
+
+
 def test_season_stretches_respect_the_budget():
     counts = {2000: 5, 2001: 5, 2002: 20, 2003: 1, 2004: 1}
     assert models.season_stretches(counts, 10) == [[2000, 2001], [2002], [2003, 2004]]
