@@ -14,6 +14,7 @@ from pitwall.operators.storage import register_view, replace_table
 from pitwall.plans import dominance, marts
 from pitwall.plans.ingest import LINEAGE, processed_path
 from pitwall.plans.loading import catch_up
+from pitwall.session import side_by_side
 from pitwall.sources.feeds import FEEDS
 from pitwall.sources.tables import row_order
 
@@ -40,12 +41,18 @@ def build_warehouse(spark: SparkSession, raw_root: str, warehouse: str, database
     races, circuits, drivers, constructors = (
         keep_first(stored(name), [stored(name).columns[0]], row_order(stored(name), tuple(LINEAGE)))
         for name in ("races", "circuits", "drivers", "constructors"))
-    publish(marts.race_results(stored("results"), races, circuits, drivers, constructors), "race_results")
-    publish(marts.driver_standings(stored("race_results")), "driver_standings", "race_year")
-    publish(marts.constructor_standings(stored("race_results")), "constructor_standings", "race_year")
-    publish(marts.calculated_race_results(stored("results"), races, drivers, constructors), "calculated_race_results")
-    publish(dominance.ranked_drivers(stored("calculated_race_results")), "ranked_drivers")
-    publish(dominance.ranked_teams(stored("calculated_race_results")), "ranked_teams")
+
+    def results_and_standings() -> None:
+        publish(marts.race_results(stored("results"), races, circuits, drivers, constructors), "race_results")
+        publish(marts.driver_standings(stored("race_results")), "driver_standings", "race_year")
+        publish(marts.constructor_standings(stored("race_results")), "constructor_standings", "race_year")
+
+    def scores_and_rankings() -> None:
+        publish(marts.calculated_race_results(stored("results"), races, drivers, constructors), "calculated_race_results")
+        publish(dominance.ranked_drivers(stored("calculated_race_results")), "ranked_drivers")
+        publish(dominance.ranked_teams(stored("calculated_race_results")), "ranked_teams")
+
+    side_by_side(lambda build: build(), (results_and_standings, scores_and_rankings))
     counts = None
     for name in (*FEEDS, *PRESENTATION):
         layer = "processed" if name in FEEDS else "presentation"

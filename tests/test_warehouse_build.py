@@ -1,9 +1,11 @@
 """The warehouse built from raw files: every table by name, safe to stop and to repeat."""
 
+import threading
+
 import pytest
 
 from pitwall.operators import storage
-from pitwall.plans import dominance, marts, warehouse
+from pitwall.plans import dominance, marts, raw_files, warehouse
 from pitwall.plans.raw_files import export_raw
 from pitwall.session import new_work_dir
 
@@ -34,6 +36,12 @@ def test_warehouse_from_raw_files(spark, odd_dir, monkeypatch):
     assert sorted(tuple(r) for r in warehouse.build_warehouse(spark, raw, path, name).collect()) == built
 
 
+def test_feeds_are_written_side_by_side(spark, small_dir, monkeypatch):
+    both = threading.Barrier(2, timeout=20)
+    monkeypatch.setattr(raw_files, "write_raw_feed", lambda rows, name, root: both.wait())
+    raw_files.export_raw(spark, small_dir, "unused", ("races", "drivers"))
+
+
 def test_views_follow_partitions_of_several_writes(spark):
     path = new_work_dir(spark, "t")
     rows = lambda *r: spark.createDataFrame(r, "id long, part string, value int")
