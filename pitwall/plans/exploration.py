@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from pitwall.functions.columns import month_name
 from pitwall.operators.ranking import competition_rank
+from pitwall.operators.storage import register_view
 from pitwall.plans.ingest import current_table
-from pitwall.plans.marts import RACE_RESULTS_COLUMNS, race_results_job, store_race_results
+from pitwall.plans.marts import RACE_RESULTS_COLUMNS, presentation_path, race_results_job, store_race_results
 from pitwall.plans.sql_common import (
     RACE_RESULTS_SQL_PREFIX,
     latest_snapshot_cte,
@@ -168,8 +169,8 @@ def season_results_views(spark: SparkSession, source_dir: str, season: int = 202
 
     The session and application-wide views are named ``view_name`` (the latter
     in ``global_temp``, readable from any session of the application). The
-    stored race_results table is registered as an external catalog table in
-    a database of its own; the three views select the season from it. The rows
+    stored race_results table is made readable by name in a database of its
+    own; the three views select the season from it. The rows
     are returned through the permanent view.
     """
     warehouse = new_work_dir(spark, "views")
@@ -178,8 +179,7 @@ def season_results_views(spark: SparkSession, source_dir: str, season: int = 202
     database = f"pitwall_views_{tag}"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{warehouse}/catalog'")
     table = f"{database}.race_results"
-    spark.catalog.createTable(table, path=f"{warehouse}/presentation/race_results", source="parquet")
-    spark.catalog.recoverPartitions(table)
+    register_view(spark, presentation_path(warehouse, "race_results"), table)
     season_rows = spark.table(table).filter(F.col("race_year") == season).select(RACE_RESULTS_COLUMNS)
     view_name = view_name or f"season_results_{tag}"
     season_rows.createOrReplaceTempView(view_name)
